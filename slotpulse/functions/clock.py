@@ -6,6 +6,8 @@ not depend on the session time zone and stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,17 @@ def interval_index(ts: Column | str, seconds: float) -> Column:
     """Index of the epoch-aligned trigger interval of length ``seconds``."""
     step = int(round(seconds * 1_000_000))
     return F.floor(F.unix_micros(_col(ts)) / F.lit(step)).cast("bigint")
+
+
+def utc_instant(value: str | dt.datetime) -> Column:
+    """A timestamp literal for a job parameter given as ISO text or a datetime.
+
+    Text or datetimes without a zone are read as UTC, so parameters mean the
+    same instant whatever the session time zone.
+    """
+    moment = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    delta = moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpulse.functions.messages import text_to_event_time
+from slotpulse.functions.clock import utc_instant
 from slotpulse.operators import rollups
 from slotpulse.operators.enrich import enrich_with_zone
 from slotpulse.operators.records import carpark_event_records, zone_records
@@ -79,7 +79,7 @@ def zone_occupancy_backfill(
 ) -> DataFrame:
     """Recompute the zone records for ticks in ``[start, end)`` and write them.
 
-    ``start`` and ``end`` are ISO texts read as UTC when they carry no zone;
+    ``start`` and ``end`` are ISO texts (or datetimes) read as UTC without a zone;
     either may be omitted for an open end. The records of one range go to one
     sub-folder of ``output`` named after the range, written in overwrite mode,
     so running the backfill again for the same range replaces its earlier
@@ -102,9 +102,9 @@ def _range_label(start: str | None, end: str | None) -> str:
 def _tick_range(ts: F.Column, start: str | None, end: str | None) -> F.Column:
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (ts >= text_to_event_time(F.lit(start)))
+        cond = cond & (ts >= utc_instant(start))
     if end is not None:
-        cond = cond & (ts < text_to_event_time(F.lit(end)))
+        cond = cond & (ts < utc_instant(end))
     return cond
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpulse.functions.messages import text_to_event_time
+from slotpulse.functions.clock import utc_instant
 from slotpulse.functions.numbers import checked_int
 from slotpulse.operators import lateness, rollups
 from slotpulse.operators.records import carpark_event_records, carpark_tick_records, display_records, zone_records
@@ -41,7 +41,7 @@ def zone_occupancy_from_latest(spark: SparkSession, data_dir: str, start: str |
     """
     readings = tables.live_readings(spark, data_dir)
     if start is not None:
-        readings = readings.where(F.col("broker_time") >= text_to_event_time(F.lit(start)))
+        readings = readings.where(F.col("broker_time") >= utc_instant(start))
     return zone_records(rollups.zone_tick_occupancy(readings, tables.zone_map(spark, data_dir)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpulse.functions.messages import text_to_event_time
+from slotpulse.functions.clock import utc_instant
 from slotpulse.operators import analytics, forecast, quality, sensors
 from slotpulse.operators.readings import decode_messages, type_readings
 from slotpulse.plans import occupancy, tables
@@ -117,7 +117,7 @@ def zone_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupancy_forecast(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_FORECAST_CUTOFF) -> DataFrame:
     """Forecast each zone's per-tick occupancy after ``cutoff`` (UTC) from earlier ticks."""
-    return forecast.forecast_zone_occupancy(occupancy.zone_occupancy(spark, data_dir), text_to_event_time(F.lit(cutoff)))
+    return forecast.forecast_zone_occupancy(occupancy.zone_occupancy(spark, data_dir), utc_instant(cutoff))
 
 
 # Reference SQL (DuckDB, tables registered under their names) for the jobs above.
