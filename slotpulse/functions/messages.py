@@ -44,6 +44,32 @@ def value_text(value: Column | str) -> Column:
 _CORRUPT_FIELD = "_unparsed"
 
 
+def parse_message_raw(text: Column | str) -> Column:
+    """One JSON parse of the message text, with a marker of partial results.
+
+    The struct has the message fields plus ``_unparsed``, which holds the raw
+    text when the parser could not convert the whole message. Use
+    :func:`whole_message` to decide whether the fields can be trusted.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    return F.from_json(
+        col,
+        f"{MESSAGE_SCHEMA}, {_CORRUPT_FIELD} STRING",
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT_FIELD},
+    )
+
+
+def whole_message(raw: Column, text: Column | str) -> Column:
+    """True when the parsed fields come from one well-formed JSON object.
+
+    Only messages the parser marked as partial are checked again, which
+    separates a non-object ``payload`` (fields kept) from truncated text,
+    arrays and plain text (all fields NULL).
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    return raw.getField(_CORRUPT_FIELD).isNull() | F.json_object_keys(col).isNotNull()
+
+
 def parse_message(text: Column | str) -> Column:
     """Parse message text against :data:`MESSAGE_SCHEMA`.
 
@@ -51,20 +77,12 @@ def parse_message(text: Column | str) -> Column:
     not one JSON object (truncated, plain text, a top-level array, empty)
     yields NULL fields; a ``payload`` that is not an object yields a NULL flag
     while the other fields stay readable. A JSON string gives its content,
-    any other JSON value its JSON text.
-
-    The text is parsed once. Only when the parser reports a partial result is
-    the text checked again for being one well-formed object, which separates
-    a non-object ``payload`` (fields kept) from truncated text (all NULL).
+    any other JSON value its JSON text. (Row-wise jobs use
+    :func:`parse_message_raw` in its own projection so the text is parsed
+    once per record.)
     """
-    col = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(
-        col,
-        f"{MESSAGE_SCHEMA}, {_CORRUPT_FIELD} STRING",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT_FIELD},
-    )
-    whole_object = parsed.getField(_CORRUPT_FIELD).isNull() | F.json_object_keys(col).isNotNull()
-    return F.when(whole_object, parsed.dropFields(_CORRUPT_FIELD))
+    raw = parse_message_raw(text)
+    return F.when(whole_message(raw, text), raw.dropFields(_CORRUPT_FIELD))
 
 
 def flag_to_int(text: Column | str) -> Column:

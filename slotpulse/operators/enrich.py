@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotpulse.scratch import MAX_BROADCAST_ROWS, fits_broadcast
+
 
 def zone_rows(zone_map: DataFrame) -> DataFrame:
     """The map as ``node_id, zone_id`` rows; rows without an id can never match."""
     return zone_map.select("node_id", "zone_id").where(F.col("node_id").isNotNull())
 
 
-def enrich_with_zone(readings: DataFrame, zone_map: DataFrame) -> DataFrame:
+def enrich_with_zone(readings: DataFrame, zone_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Inner equality join of readings with the zone map on ``node_id``.
 
     Node ids compare byte for byte. A reading whose node is missing from the
     map, or is NULL, vanishes; a node with k map rows yields k rows, NULL
-    zones included. The join strategy is left to the optimizer: a small map is
-    broadcast, a large one is shuffled, and adaptive execution splits skewed
-    keys.
+    zones included. A map of at most ``max_broadcast_rows`` rows (checked by
+    counting) is broadcast; a larger one is shuffle-joined, where adaptive
+    execution splits the partitions of hot node ids.
     """
-    return readings.join(zone_rows(zone_map), "node_id", "inner")
+    rows = zone_rows(zone_map)
+    side = F.broadcast(rows) if fits_broadcast(rows, max_broadcast_rows) else rows
+    return readings.join(side, "node_id", "inner")
 
 
 def map_multiplicity(zone_map: DataFrame) -> DataFrame:

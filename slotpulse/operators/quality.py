@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotpulse.operators import rollups
 from slotpulse.operators.enrich import map_multiplicity, zone_rows
+from slotpulse.scratch import MAX_BROADCAST_ROWS, fits_broadcast
 
 QUARANTINE_REASONS = ("no_value", "not_json", "no_node", "bad_flag", "bad_time")
 
@@ -19,21 +21,17 @@ QUARANTINE_REASONS = ("no_value", "not_json", "no_node", "bad_flag", "bad_time")
 SENSOR_ID_PATTERN = r"^[0-9a-f]{16}$"
 
 
-def is_json_object(text: F.Column) -> F.Column:
-    """True when the text is one JSON object (not an array, scalar or broken text)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def quarantine_reason(typed: DataFrame) -> F.Column:
     """First failing check of a typed record, or NULL for a clean reading.
 
-    Expects ``value`` (bytes), ``value_text``, ``node_id``, ``occupied`` and
-    ``event_time``. Checks run in order: no value, not a JSON object, no
-    node id, a flag that is not 0 or 1, no event time.
+    Expects ``value`` (bytes), ``is_object`` (from the message parse),
+    ``node_id``, ``occupied`` and ``event_time``. Checks run in order: no
+    value, not a JSON object, no node id, a flag that is not 0 or 1, no
+    event time.
     """
     return (
         F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("no_value"))
-        .when(~is_json_object(F.col("value_text")), F.lit("not_json"))
+        .when(~F.col("is_object"), F.lit("not_json"))
         .when(F.col("node_id").isNull(), F.lit("no_node"))
         .when(F.col("occupied").isNull() | ~F.col("occupied").isin(0, 1), F.lit("bad_flag"))
         .when(F.col("event_time").isNull(), F.lit("bad_time"))
@@ -181,32 +179,42 @@ def feed_health(readings_with_tick: DataFrame, zone_map: DataFrame) -> DataFrame
     )
 
 
-def reconcile(readings_with_tick: DataFrame, zone_map: DataFrame, zone_rows_per_tick: DataFrame, carpark_rows: DataFrame) -> DataFrame:
+def reconcile(readings_with_tick: DataFrame, zone_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Check per tick that zone sums, unmapped readings and repeated map rows add up.
 
-    ``zone_rows_per_tick`` are the zone job's rows (``processing_time,
-    zone_id, zone_occupancy``) and ``carpark_rows`` the car-park job's
-    (``processing_time, slot_occupancy``). Unmapped and repeated-row sums come
-    from per-node partial sums joined with the number of map rows per node.
+    Output: ``processing_time, carpark_sum, zone_sum, unmapped_sum,
+    extra_sum, balanced``. ``carpark_sum`` is the car-park rollup,
+    ``zone_sum`` the total of the zone rollup (NULL zone included),
+    ``unmapped_sum`` the flags of readings whose node has no map row and
+    ``extra_sum`` the flags counted again for nodes with several map rows.
     NULLs count as 0. ``balanced`` holds when
     ``carpark_sum = zone_sum + unmapped_sum - extra_sum``.
+
+    The feed is read and summed per node and tick once; the three sides are
+    derived from those partial sums (the shared aggregation is reused, not
+    recomputed), and the zone-map tables are broadcast when their row count
+    is small.
     """
-    per_node = _per_node(readings_with_tick, "tick", node_sum=F.coalesce(F.sum("occupied"), F.lit(0)))
-    with_rows = per_node.join(map_multiplicity(zone_map), "node_id", "left")
-    side = with_rows.groupBy(F.col("tick").alias("processing_time")).agg(
-        F.sum(F.when(F.col("n_map_rows").isNull(), F.col("node_sum")).otherwise(0)).alias("unmapped_sum"),
-        F.sum(F.when(F.col("n_map_rows").isNotNull(), F.col("node_sum") * (F.col("n_map_rows") - 1)).otherwise(0)).alias(
-            "extra_sum"
-        ),
+    sums = rollups.node_sums(readings_with_tick, "tick")
+    small_map = fits_broadcast(zone_rows(zone_map), max_broadcast_rows)
+    carpark = rollups.tick_totals_from_nodes(sums).select(
+        F.col("tick").alias("processing_time"), F.coalesce(F.col("total"), F.lit(0)).alias("carpark_sum")
+    )
+    zones = rollups.zone_sums_from_nodes(sums, zone_map, "tick", broadcast_map=small_map)
+    zone_totals = zones.groupBy(F.col("tick").alias("processing_time")).agg(
+        F.coalesce(F.sum("total"), F.lit(0)).alias("zone_sum")
     )
-    zone_totals = zone_rows_per_tick.groupBy("processing_time").agg(
-        F.coalesce(F.sum("zone_occupancy"), F.lit(0)).cast("bigint").alias("zone_sum")
+    multiplicity = map_multiplicity(zone_map)
+    with_rows = sums.join(F.broadcast(multiplicity) if small_map else multiplicity, "node_id", "left")
+    node_total = F.coalesce(F.col("node_sum"), F.lit(0))
+    side = with_rows.groupBy(F.col("tick").alias("processing_time")).agg(
+        F.sum(F.when(F.col("n_map_rows").isNull(), node_total).otherwise(0)).alias("unmapped_sum"),
+        F.sum(F.when(F.col("n_map_rows").isNotNull(), node_total * (F.col("n_map_rows") - 1)).otherwise(0)).alias("extra_sum"),
     )
-    base = carpark_rows.select("processing_time", F.coalesce(F.col("slot_occupancy"), F.lit(0)).cast("bigint").alias("carpark_sum"))
-    out = base.join(zone_totals, "processing_time", "left").join(side, "processing_time", "left")
+    out = carpark.join(zone_totals, "processing_time", "left").join(side, "processing_time", "left")
     out = out.select(
         "processing_time",
-        "carpark_sum",
+        F.col("carpark_sum").cast("bigint").alias("carpark_sum"),
         F.coalesce("zone_sum", F.lit(0)).cast("bigint").alias("zone_sum"),
         F.coalesce("unmapped_sum", F.lit(0)).cast("bigint").alias("unmapped_sum"),
         F.coalesce("extra_sum", F.lit(0)).cast("bigint").alias("extra_sum"),

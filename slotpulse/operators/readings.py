@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotpulse.functions.clock import minute_tick
-from slotpulse.functions.messages import flag_to_int, parse_message, text_to_event_time, value_text
+from slotpulse.functions.messages import flag_to_int, parse_message_raw, text_to_event_time, value_text, whole_message
 
 
 def unwrap_envelope(feed: DataFrame) -> DataFrame:
@@ -28,21 +28,27 @@ def unwrap_envelope(feed: DataFrame) -> DataFrame:
 def decode_messages(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every message and lift its fields, still as text.
 
-    Output: ``topic, partition, offset, broker_time, value_text, ts_text,
-    node_id, occupied_text``, then any envelope columns named in ``keep``.
+    Output: ``topic, partition, offset, broker_time, value_text, is_object,
+    ts_text, node_id, occupied_text``, plus any envelope columns named in
+    ``keep``. ``is_object`` tells whether the text is one JSON object. The
+    text is parsed once per record in its own projection; the fields are
+    lifted from the parsed struct in the next one.
     """
-    text = value_text("value")
-    msg = parse_message(text)
-    return feed.select(
-        *keep,
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_time"),
-        text.alias("value_text"),
-        msg.getField("timestamp").alias("ts_text"),
-        msg.getField("nodeID").alias("node_id"),
-        msg.getField("payload").getField("occupied").alias("occupied_text"),
+    envelope = [*keep, "topic", "partition", "offset", F.col("timestamp").alias("broker_time")]
+    texts = feed.select(*envelope, value_text("value").alias("value_text"))
+    carried = [*keep, "topic", "partition", "offset", "broker_time", "value_text"]
+    # The parse sits in a one-row generator. Predicates on the decoded fields
+    # (quarantine reasons, report filters) cannot be pushed below a generator,
+    # so the optimizer never inlines the parse into a filter condition: each
+    # message is parsed exactly once, however the result is filtered.
+    parsed = texts.select(*carried, F.explode(F.array(parse_message_raw("value_text"))).alias("_msg"))
+    whole = whole_message(F.col("_msg"), "value_text")
+    return parsed.select(
+        *carried,
+        F.coalesce(whole & F.col("_msg").isNotNull(), F.lit(False)).alias("is_object"),
+        F.when(whole, F.col("_msg.timestamp")).alias("ts_text"),
+        F.when(whole, F.col("_msg.nodeID")).alias("node_id"),
+        F.when(whole, F.col("_msg.payload.occupied")).alias("occupied_text"),
     )
 
 

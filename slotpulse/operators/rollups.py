@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from slotpulse.functions.numbers import checked_int
 from slotpulse.operators.enrich import zone_rows
+from slotpulse.scratch import MAX_BROADCAST_ROWS, fits_broadcast
 
 DEFAULT_CARPARK_ID = 1
 DEFAULT_BOARD_ID = "80:7d:3a:f3:91:c0"
@@ -28,20 +29,60 @@ def _flag_sum(col: str = "occupied") -> F.Column:
     return F.sum(col)
 
 
-def zone_sums(readings: DataFrame, zone_map: DataFrame, time_col: str, keys: tuple[str, ...] = ()) -> DataFrame:
+def node_sums(readings: DataFrame, time_col: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Partial flag sums per node and time: ``*keys, node_id, time_col, node_sum, n_readings``.
+
+    NULL node ids form their own group, so car-park totals can be derived
+    from these rows as well as zone totals.
+    """
+    return readings.groupBy(*keys, "node_id", time_col).agg(
+        _flag_sum().alias("node_sum"), F.count(F.lit(1)).alias("n_readings")
+    )
+
+
+def zone_sums_from_nodes(
+    sums: DataFrame, zone_map: DataFrame, time_col: str, keys: tuple[str, ...] = (), broadcast_map: bool = False
+) -> DataFrame:
+    """Zone totals from per-node partial sums joined with the map's rows."""
+    rows = zone_rows(zone_map)
+    joined = sums.join(F.broadcast(rows) if broadcast_map else rows, "node_id", "inner")
+    return joined.groupBy(*keys, "zone_id", time_col).agg(F.sum("node_sum").alias("total"))
+
+
+def zone_sums(
+    readings: DataFrame,
+    zone_map: DataFrame,
+    time_col: str,
+    keys: tuple[str, ...] = (),
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """Sum flags per ``keys + (zone_id, time_col)`` over the inner zone join.
 
     A node with k map rows counts k times, NULL zones form their own group and
     readings of unmapped or NULL nodes vanish. Output: ``*keys, zone_id,
     time_col, total`` with ``total`` a BIGINT.
+
+    A map of at most ``max_broadcast_rows`` rows (checked by counting) is
+    broadcast and joined to the readings where they are read, with no shuffle
+    on the node id. A larger map is joined to per-node partial sums instead:
+    the readings are first summed per node and time, so a chattering sensor
+    or any hot node id reaches the shuffle join as one row per time.
     """
-    per_node = (
-        readings.where(F.col("node_id").isNotNull())
-        .groupBy(*keys, "node_id", time_col)
-        .agg(_flag_sum().alias("node_sum"))
+    rows = zone_rows(zone_map)
+    if fits_broadcast(rows, max_broadcast_rows):
+        joined = readings.join(F.broadcast(rows), "node_id", "inner")
+        return joined.groupBy(*keys, "zone_id", time_col).agg(_flag_sum().alias("total"))
+    per_node = node_sums(readings.where(F.col("node_id").isNotNull()), time_col, keys)
+    return zone_sums_from_nodes(per_node, zone_map, time_col, keys)
+
+
+def zone_rows_from_totals(sums: DataFrame) -> DataFrame:
+    """Zone totals per tick as published rows: ``processing_time, zone_id, zone_occupancy``."""
+    return sums.select(
+        F.col("tick").alias("processing_time"),
+        "zone_id",
+        checked_int(F.col("total"), "zone occupancy").alias("zone_occupancy"),
     )
-    joined = per_node.join(zone_rows(zone_map), "node_id", "inner")
-    return joined.groupBy(*keys, "zone_id", time_col).agg(F.sum("node_sum").alias("total"))
 
 
 def zone_tick_occupancy(readings_with_tick: DataFrame, zone_map: DataFrame) -> DataFrame:
@@ -49,12 +90,7 @@ def zone_tick_occupancy(readings_with_tick: DataFrame, zone_map: DataFrame) -> D
 
     Output: ``processing_time, zone_id, zone_occupancy INT``.
     """
-    sums = zone_sums(readings_with_tick, zone_map, "tick")
-    return sums.select(
-        F.col("tick").alias("processing_time"),
-        "zone_id",
-        checked_int(F.col("total"), "zone occupancy").alias("zone_occupancy"),
-    )
+    return zone_rows_from_totals(zone_sums(readings_with_tick, zone_map, "tick"))
 
 
 def zone_event_occupancy(readings: DataFrame, zone_map: DataFrame) -> DataFrame:
@@ -77,29 +113,44 @@ def tick_totals(readings_with_tick: DataFrame) -> DataFrame:
     return readings_with_tick.groupBy("tick").agg(_flag_sum().alias("total"))
 
 
-def carpark_tick_occupancy(readings_with_tick: DataFrame, carpark_id: int = DEFAULT_CARPARK_ID) -> DataFrame:
-    """Car-park occupancy per tick: ``carpark_id, processing_time, slot_occupancy``."""
-    return tick_totals(readings_with_tick).select(
+def tick_totals_from_nodes(sums: DataFrame) -> DataFrame:
+    """Car-park flag sum per tick from per-node partial sums (NULL node included)."""
+    return sums.groupBy("tick").agg(F.sum("node_sum").alias("total"))
+
+
+def carpark_rows_from_totals(totals: DataFrame, carpark_id: int = DEFAULT_CARPARK_ID) -> DataFrame:
+    """Per-tick totals as ``carpark_id, processing_time, slot_occupancy`` rows."""
+    return totals.select(
         F.lit(carpark_id).cast("int").alias("carpark_id"),
         F.col("tick").alias("processing_time"),
         checked_int(F.col("total"), "slot occupancy").alias("slot_occupancy"),
     )
 
 
+def carpark_tick_occupancy(readings_with_tick: DataFrame, carpark_id: int = DEFAULT_CARPARK_ID) -> DataFrame:
+    """Car-park occupancy per tick: ``carpark_id, processing_time, slot_occupancy``."""
+    return carpark_rows_from_totals(tick_totals(readings_with_tick), carpark_id)
+
+
 def display_text(total: F.Column) -> F.Column:
     """LED board text: one space, the count, two spaces; NULL for a NULL count."""
     return F.concat(F.lit(" "), total.cast("string"), F.lit("  "))
 
 
-def display_messages(readings_with_tick: DataFrame, board_id: str = DEFAULT_BOARD_ID) -> DataFrame:
-    """Display text per tick: ``processing_time, node_id, text``."""
-    return tick_totals(readings_with_tick).select(
+def display_rows_from_totals(totals: DataFrame, board_id: str = DEFAULT_BOARD_ID) -> DataFrame:
+    """Per-tick totals as display rows: ``processing_time, node_id, text``."""
+    return totals.select(
         F.col("tick").alias("processing_time"),
         F.lit(board_id).alias("node_id"),
         display_text(F.col("total")).alias("text"),
     )
 
 
+def display_messages(readings_with_tick: DataFrame, board_id: str = DEFAULT_BOARD_ID) -> DataFrame:
+    """Display text per tick: ``processing_time, node_id, text``."""
+    return display_rows_from_totals(tick_totals(readings_with_tick), board_id)
+
+
 def event_time_totals(readings: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Flag sum per exact sensor timestamp: ``*keys, event_time, total``.
 

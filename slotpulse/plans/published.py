@@ -19,7 +19,9 @@ from slotpulse.functions.clock import utc_instant
 from slotpulse.functions.numbers import checked_int
 from slotpulse.operators import lateness, rollups
 from slotpulse.operators.records import carpark_event_records, carpark_tick_records, display_records, zone_records
+from slotpulse.operators.enrich import zone_rows
 from slotpulse.plans import occupancy, tables
+from slotpulse.scratch import fits_broadcast
 from slotpulse.plans.sql_fragments import ms_text, readings_cte, with_ctes
 
 # Trigger intervals of the sped-up replay feeds (one event minute in ~12 s and ~6 s).
@@ -154,12 +156,22 @@ def occupancy_service(
     """Everything the five-query service publishes, tagged with the query name.
 
     Output: ``query, key, value``. Feeds are never merged; each query's rows
-    are that query's own result.
+    are that query's own result. The three live-feed results are derived
+    from one per-node, per-tick aggregation of the live feed, so it is read
+    and parsed once.
     """
+    live = tables.live_readings(spark, data_dir)
+    zone_map = tables.zone_map(spark, data_dir)
+    sums = rollups.node_sums(live, "tick")
+    small_map = fits_broadcast(zone_rows(zone_map))
+    zone_totals = rollups.zone_sums_from_nodes(sums, zone_map, "tick", broadcast_map=small_map)
+    totals = rollups.tick_totals_from_nodes(sums)
+    carpark_rows = rollups.carpark_rows_from_totals(totals, carpark_id)
+    newest = totals.select(F.max("tick")).scalar()
     parts = [
-        ("zone_occupancy_job", zone_occupancy_job(spark, data_dir)),
-        ("display_message_job", display_message_job(spark, data_dir, board_id)),
-        ("carpark_tick_total_job", carpark_tick_total_job(spark, data_dir, carpark_id)),
+        ("zone_occupancy_job", zone_records(rollups.zone_rows_from_totals(zone_totals))),
+        ("display_message_job", display_records(rollups.display_rows_from_totals(totals, board_id))),
+        ("carpark_tick_total_job", carpark_tick_records(carpark_rows.where(F.col("processing_time") < newest))),
         ("carpark_event_total_fast2_job", carpark_event_total_fast2_job(spark, data_dir, fast2_trigger_seconds, carpark_id)),
         ("carpark_event_total_fast3_job", carpark_event_total_fast3_job(spark, data_dir, fast3_trigger_seconds, carpark_id)),
     ]

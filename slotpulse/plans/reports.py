@@ -45,14 +45,7 @@ def unmapped_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_carpark_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick, whether zone sums, unmapped and repeated-map readings add up to the car-park total."""
-    readings = tables.live_readings(spark, data_dir)
-    zone_map = tables.zone_map(spark, data_dir)
-    return quality.reconcile(
-        readings,
-        zone_map,
-        occupancy.zone_occupancy(spark, data_dir),
-        occupancy.carpark_tick_occupancy(spark, data_dir),
-    )
+    return quality.reconcile(tables.live_readings(spark, data_dir), tables.zone_map(spark, data_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

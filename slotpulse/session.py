@@ -27,11 +27,21 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app_name: str = "slotpulse") -> SparkSession:
-    """A local-mode session sized for ``cores`` threads, with the web UI off."""
+def local_session(
+    cores: int = 8,
+    shuffle_partitions: int | None = None,
+    app_name: str = "slotpulse",
+    driver_memory: str = "8g",
+) -> SparkSession:
+    """A local-mode session sized for ``cores`` threads, with the web UI off.
+
+    In local mode every task runs in the driver JVM, so ``driver_memory`` is
+    the heap all tasks share.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))

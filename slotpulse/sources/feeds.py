@@ -33,9 +33,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored feed in batch with the fixed envelope schema."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+def read_feed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Read a stored feed in batch with the fixed envelope schema.
+
+    Message parsing is the costly step and runs where the records are read.
+    A dump held in few files or row groups yields fewer scan splits than the
+    cluster has cores, so such a narrow scan is spread over ``min_partitions``
+    tasks (default: the context's default parallelism) by a hash of each
+    record's broker position before parsing. A large feed already scans in
+    many splits and is left as it is, so no shuffle is added at scale.
+    """
+    feed = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < wanted:
+        return feed.repartition(wanted, "partition", "offset")
+    return feed
 
 
 def stream_glob(path: str) -> str:
