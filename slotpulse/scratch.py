@@ -41,6 +41,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/slotpulse/{name}-{uuid.uuid4().hex}"
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write a derived table to the shared checkpoint folder and read it from there.
+
+    Used for small aggregated tables that several branches of a job read: the
+    expensive input is read once, and the job's lineage is cut so a lost
+    executor does not force a recomputation from the raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether a (small, derived) table has at most ``max_rows`` rows.
 
@@ -57,8 +68,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     marked for broadcast when it has at most ``max_rows`` rows; otherwise it
     is returned as is and joins on it shuffle.
     """
-    checkpoint_root(df.sparkSession)
-    materialised = df.checkpoint(eager=True)
+    materialised = materialise(df)
     if materialised.count() <= max_rows:
         return F.broadcast(materialised)
     return materialised
