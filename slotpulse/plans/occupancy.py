@@ -18,6 +18,7 @@ from slotpulse.operators.records import carpark_event_records, zone_records
 from slotpulse.plans import tables
 from slotpulse.plans.sql_fragments import ms_text, readings_cte, with_ctes, zone_map_cte
 from slotpulse.scratch import scratch_path
+from slotpulse.sources.published import publish_once, read_published
 
 
 def zone_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +81,19 @@ def zone_occupancy_backfill(
     """Recompute the zone records for ticks in ``[start, end)`` and write them.
 
     ``start`` and ``end`` are ISO texts (or datetimes) read as UTC without a zone;
-    either may be omitted for an open end. The records of one range go to one
-    sub-folder of ``output`` named after the range, written in overwrite mode,
-    so running the backfill again for the same range replaces its earlier
-    records instead of adding copies. Without ``output`` a fresh folder under
-    the checkpoint root is used. Returns the records read back: ``key, value``.
+    either may be omitted for an open end. The records of one range are
+    published to ``output`` as one write-once unit named after the range (see
+    :mod:`slotpulse.sources.published`): a second backfill of the same range
+    finds the first one committed and adds nothing, so one copy of each
+    record remains. Without ``output`` a fresh folder under the checkpoint
+    root is used. Returns the range's published records: ``key, value``.
     """
     rows = zone_occupancy(spark, data_dir).where(_tick_range(F.col("processing_time"), start, end))
-    target = f"{(output or scratch_path(spark, 'zone_occupancy_backfill')).rstrip('/')}/range={_range_label(start, end)}"
-    zone_records(rows).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select("key", "value")
+    target = output or scratch_path(spark, "zone_occupancy_backfill")
+    label = _range_label(start, end)
+    publish_once(zone_records(rows), target, "range", label)
+    published = read_published(spark, target, "range")
+    return published.where(F.col("range").cast("string") == F.lit(label)).select("key", "value")
 
 
 def _range_label(start: str | None, end: str | None) -> str:

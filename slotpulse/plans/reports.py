@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from slotpulse.operators.readings import decode_messages, type_readings
 from slotpulse.plans import occupancy, tables
 from slotpulse.plans.sql_fragments import readings_cte, with_ctes, zone_map_cte
 from slotpulse.scratch import scratch_path
+from slotpulse.sources.published import publish_once, read_published
 
 DEFAULT_FORECAST_CUTOFF = "2026-03-02 11:00:00"
 DEFAULT_FUTURE_ALLOWANCE_SECONDS = 60.0
@@ -21,14 +24,16 @@ def bad_message_quarantine(spark: SparkSession, data_dir: str, output: str | Non
 
     The quarantined records (``topic, partition, offset, reason,
     value_text``) are written to their own table at ``output`` (default: a
-    fresh folder under the checkpoint root) and returned read back from it.
-    The occupancy jobs keep reading every record; nothing is removed from the
-    feeds.
+    fresh folder under the checkpoint root) as one write-once run, and this
+    run's records are returned read back from it. The occupancy jobs keep
+    reading every record; nothing is removed from the feeds.
     """
     typed = type_readings(decode_messages(tables.all_feeds(spark, data_dir), keep=("value",)))
     target = output or scratch_path(spark, "bad_message_quarantine")
-    quality.quarantine(typed).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    run = f"run-{uuid.uuid4().hex}"
+    publish_once(quality.quarantine(typed), target, "run", run)
+    published = read_published(spark, target, "run")
+    return published.where(F.col("run").cast("string") == F.lit(run)).drop("run")
 
 
 def zone_map_issues(spark: SparkSession, data_dir: str) -> DataFrame:

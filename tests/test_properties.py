@@ -160,3 +160,25 @@ def test_backfill_twice_leaves_one_copy(spark, workdir):
         & (F.col("processing_time") < F.lit("2026-03-02 08:00:00").cast("timestamp"))
     )
     assert first == full.count()
+
+
+def test_publish_once_skips_a_committed_unit(spark, workdir):
+    from slotpulse.sources.published import publish_once, read_published
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    assert publish_once(df, workdir, "batch_id", 0)
+    assert not publish_once(df, workdir, "batch_id", 0)
+    assert publish_once(df.limit(1), workdir, "batch_id", 1)
+    got = sorted(tuple(r) for r in read_published(spark, workdir, "batch_id").collect())
+    assert got == [(1, "a", 0), (1, "a", 1), (2, "b", 0)]
+
+
+def test_zone_sums_shuffle_path_equals_broadcast_path(spark):
+    from slotpulse.operators import rollups
+
+    path = os.path.join(data_root(), "sf0.001")
+    readings = tables.live_readings(spark, path)
+    zone_map = tables.zone_map(spark, path)
+    small = rollups.zone_sums(readings, zone_map, "tick")
+    large = rollups.zone_sums(readings, zone_map, "tick", max_broadcast_rows=0)
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)

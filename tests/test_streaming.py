@@ -27,7 +27,7 @@ def _stream(spark, folder):
 
 
 def _by_batch(spark, path):
-    rows = spark.read.parquet(path).collect()
+    rows = read_folder_output(spark, path, with_batch_id=True).collect()
     out = {}
     for r in rows:
         out.setdefault(r.batch_id, []).append(r.value)
