@@ -12,7 +12,7 @@ from slotpulse.operators import analytics, forecast, quality, sensors
 from slotpulse.operators.readings import decode_messages, type_readings
 from slotpulse.plans import occupancy, tables
 from slotpulse.plans.sql_fragments import readings_cte, with_ctes, zone_map_cte
-from slotpulse.scratch import scratch_path
+from slotpulse.scratch import materialise, scratch_path
 from slotpulse.sources.published import publish_once, read_published
 
 DEFAULT_FORECAST_CUTOFF = "2026-03-02 11:00:00"
@@ -114,8 +114,13 @@ def zone_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occupancy_forecast(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_FORECAST_CUTOFF) -> DataFrame:
-    """Forecast each zone's per-tick occupancy after ``cutoff`` (UTC) from earlier ticks."""
-    return forecast.forecast_zone_occupancy(occupancy.zone_occupancy(spark, data_dir), utc_instant(cutoff))
+    """Forecast each zone's per-tick occupancy after ``cutoff`` (UTC) from earlier ticks.
+
+    The zone series (one row per zone and tick, bounded by the time span) is
+    materialised once, since the backtest and the forecast both read it.
+    """
+    series = materialise(occupancy.zone_occupancy(spark, data_dir))
+    return forecast.forecast_zone_occupancy(series, utc_instant(cutoff))
 
 
 # Reference SQL (DuckDB, tables registered under their names) for the jobs above.

@@ -269,3 +269,63 @@ def test_service_fails_when_any_query_fails(spark, workdir):
 def test_replay_job_requires_a_trigger(spark, workdir):
     with pytest.raises(ValueError):
         jobs.carpark_event_total_job("x", _stream(spark, workdir), "")
+
+
+def test_processing_time_watermarks_expire_old_batches(spark, workdir):
+    stage_batches(spark, _live_batches(4), f"{workdir}/src")
+    query = jobs.start(
+        jobs.carpark_tick_total_job(_stream(spark, f"{workdir}/src"), clock="broker"),
+        FolderSink(f"{workdir}/out", "totals"),
+        f"{workdir}/ckpt",
+        available_now=True,
+    )
+    query.awaitTermination()
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    # Only the newest tick stays in state; older ticks were emitted and evicted.
+    assert held and held[-1] == 1
+    zone_query = jobs.start(
+        jobs.zone_occupancy_job(_stream(spark, f"{workdir}/src"), _zone_lines(spark), clock="broker"),
+        FolderSink(f"{workdir}/zout", "zones"),
+        f"{workdir}/zckpt",
+        available_now=True,
+    )
+    zone_query.awaitTermination()
+    zone_held = [p["stateOperators"][0]["numRowsTotal"] for p in zone_query.recentProgress if p["stateOperators"]]
+    assert zone_held and zone_held[-1] <= 2
+
+
+def test_job_specs_carry_their_triggers_and_modes(spark, workdir):
+    feed = _stream(spark, workdir)
+    zones = _zone_lines(spark)
+    assert (jobs.zone_occupancy_job(feed, zones).trigger, jobs.zone_occupancy_job(feed, zones).output_mode) == ("1 minute", "update")
+    assert (jobs.display_message_job(feed).trigger, jobs.display_message_job(feed).output_mode) == ("1 minute", "update")
+    assert (jobs.carpark_tick_total_job(feed).trigger, jobs.carpark_tick_total_job(feed).output_mode) == ("1 minute", "append")
+    fast = jobs.carpark_event_total_job("f", feed, "12 seconds")
+    assert (fast.trigger, fast.output_mode) == ("12 seconds", "append")
+
+
+def test_fixed_trigger_runs_batches_until_stopped(spark, workdir):
+    stage_batches(spark, _live_batches(2), f"{workdir}/src")
+    spec = jobs.JobSpec("cadence", jobs.display_message_frame(_stream(spark, f"{workdir}/src"), clock="broker"), "update", "1 second")
+    query = jobs.start(spec, FolderSink(f"{workdir}/out", "display"), f"{workdir}/ckpt")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert len(read_folder_output(spark, f"{workdir}/out").collect()) == 2
+
+
+def test_kafka_options():
+    from slotpulse.sources.feeds import kafka_stream_options
+    from slotpulse.streaming.sinks import KafkaSink
+
+    assert kafka_stream_options("b:9092", "slots-live") == {
+        "kafka.bootstrap.servers": "b:9092",
+        "subscribe": "slots-live",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+    }
+    latest = kafka_stream_options("b:9092", "slots-live", starting_offsets="latest", max_offsets_per_trigger=200)
+    assert latest["startingOffsets"] == "latest" and latest["maxOffsetsPerTrigger"] == "200"
+    assert KafkaSink("b:9092", "sp-slot-occupancy").options() == {"kafka.bootstrap.servers": "b:9092", "topic": "sp-slot-occupancy"}
