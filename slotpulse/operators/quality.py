@@ -183,41 +183,28 @@ def reconcile(readings_with_tick: DataFrame, zone_map: DataFrame, max_broadcast_
     """Check per tick that zone sums, unmapped readings and repeated map rows add up.
 
     Output: ``processing_time, carpark_sum, zone_sum, unmapped_sum,
-    extra_sum, balanced``. ``carpark_sum`` is the car-park rollup,
-    ``zone_sum`` the total of the zone rollup (NULL zone included),
-    ``unmapped_sum`` the flags of readings whose node has no map row and
-    ``extra_sum`` the flags counted again for nodes with several map rows.
-    NULLs count as 0. ``balanced`` holds when
-    ``carpark_sum = zone_sum + unmapped_sum - extra_sum``.
-
-    The feed is read and summed per node and tick once; the three sides are
-    derived from those partial sums (the shared aggregation is reused, not
-    recomputed), and the zone-map tables are broadcast when their row count
-    is small.
+    extra_sum, balanced``. ``carpark_sum`` is the car-park total,
+    ``zone_sum`` the total of the zone sums (NULL zone included; each reading
+    counts once per map row of its node), ``unmapped_sum`` the flags of
+    readings whose node has no map row and ``extra_sum`` the flags counted
+    again for nodes with several map rows. NULLs count as 0. ``balanced``
+    holds when ``carpark_sum = zone_sum + unmapped_sum - extra_sum``.
+
+    One pass: the feed is summed per node and tick, joined with the number of
+    map rows per node (broadcast when the map is small), and all four sums
+    are taken in one aggregation per tick.
     """
     sums = rollups.node_sums(readings_with_tick, "tick")
-    small_map = fits_broadcast(zone_rows(zone_map), max_broadcast_rows)
-    carpark = rollups.tick_totals_from_nodes(sums).select(
-        F.col("tick").alias("processing_time"), F.coalesce(F.col("total"), F.lit(0)).alias("carpark_sum")
-    )
-    zones = rollups.zone_sums_from_nodes(sums, zone_map, "tick", broadcast_map=small_map)
-    zone_totals = zones.groupBy(F.col("tick").alias("processing_time")).agg(
-        F.coalesce(F.sum("total"), F.lit(0)).alias("zone_sum")
-    )
     multiplicity = map_multiplicity(zone_map)
-    with_rows = sums.join(F.broadcast(multiplicity) if small_map else multiplicity, "node_id", "left")
+    small_map = fits_broadcast(zone_rows(zone_map), max_broadcast_rows)
+    joined = sums.join(F.broadcast(multiplicity) if small_map else multiplicity, "node_id", "left")
     node_total = F.coalesce(F.col("node_sum"), F.lit(0))
-    side = with_rows.groupBy(F.col("tick").alias("processing_time")).agg(
-        F.sum(F.when(F.col("n_map_rows").isNull(), node_total).otherwise(0)).alias("unmapped_sum"),
-        F.sum(F.when(F.col("n_map_rows").isNotNull(), node_total * (F.col("n_map_rows") - 1)).otherwise(0)).alias("extra_sum"),
-    )
-    out = carpark.join(zone_totals, "processing_time", "left").join(side, "processing_time", "left")
-    out = out.select(
-        "processing_time",
-        F.col("carpark_sum").cast("bigint").alias("carpark_sum"),
-        F.coalesce("zone_sum", F.lit(0)).cast("bigint").alias("zone_sum"),
-        F.coalesce("unmapped_sum", F.lit(0)).cast("bigint").alias("unmapped_sum"),
-        F.coalesce("extra_sum", F.lit(0)).cast("bigint").alias("extra_sum"),
+    mapped = F.col("n_map_rows").isNotNull()
+    out = joined.groupBy(F.col("tick").alias("processing_time")).agg(
+        F.sum(node_total).cast("bigint").alias("carpark_sum"),
+        F.sum(F.when(mapped, node_total * F.col("n_map_rows")).otherwise(0)).cast("bigint").alias("zone_sum"),
+        F.sum(F.when(mapped, 0).otherwise(node_total)).cast("bigint").alias("unmapped_sum"),
+        F.sum(F.when(mapped, node_total * (F.col("n_map_rows") - 1)).otherwise(0)).cast("bigint").alias("extra_sum"),
     )
     return out.withColumn(
         "balanced", F.col("carpark_sum") == F.col("zone_sum") + F.col("unmapped_sum") - F.col("extra_sum")

@@ -30,14 +30,12 @@ def _flag_sum(col: str = "occupied") -> F.Column:
 
 
 def node_sums(readings: DataFrame, time_col: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Partial flag sums per node and time: ``*keys, node_id, time_col, node_sum, n_readings``.
+    """Partial flag sums per node and time: ``*keys, node_id, time_col, node_sum``.
 
     NULL node ids form their own group, so car-park totals can be derived
     from these rows as well as zone totals.
     """
-    return readings.groupBy(*keys, "node_id", time_col).agg(
-        _flag_sum().alias("node_sum"), F.count(F.lit(1)).alias("n_readings")
-    )
+    return readings.groupBy(*keys, "node_id", time_col).agg(_flag_sum().alias("node_sum"))
 
 
 def zone_sums_from_nodes(

@@ -46,7 +46,7 @@ def last_seen(readings_with_tick: DataFrame, zone_map: DataFrame) -> DataFrame:
     )
 
 
-def slot_states(readings_with_tick: DataFrame, zone_map: DataFrame) -> DataFrame:
+def slot_states(readings_with_tick: DataFrame, zone_map: DataFrame, ticks: DataFrame | None = None) -> DataFrame:
     """Occupied and known slots per zone and tick from each slot's last valid state.
 
     A valid reading has a node id and a flag of 0 or 1. A slot's state at a
@@ -60,7 +60,9 @@ def slot_states(readings_with_tick: DataFrame, zone_map: DataFrame) -> DataFrame
     the state changes are kept and turned into +/- deltas; deltas are summed
     per zone and tick and accumulated with a running sum over each zone's
     ticks. The zone-by-tick grid is generated from each zone's tick sequence
-    and inner-joined with the ticks that have records.
+    and inner-joined with the ticks that have records. ``ticks`` (one
+    ``tick`` column) can be given from the raw feed's broker times, which
+    avoids decoding the feed again just to list its ticks.
     """
     valid = readings_with_tick.where(F.col("node_id").isNotNull() & F.col("occupied").isin(0, 1))
     last_in_tick = valid.groupBy("node_id", "tick").agg(
@@ -86,7 +88,7 @@ def slot_states(readings_with_tick: DataFrame, zone_map: DataFrame) -> DataFrame
         .agg(F.sum("d_occupied").alias("d_occupied"), F.sum("d_known").alias("d_known"))
     )
 
-    ticks = readings_with_tick.select("tick").distinct()
+    ticks = (readings_with_tick.select("tick") if ticks is None else ticks).distinct()
     first_tick = ticks.select(F.min("tick")).scalar()
     last_tick = ticks.select(F.max("tick")).scalar()
     zones = slots.groupBy("zone_id").agg(F.count(F.lit(1)).alias("slots"))

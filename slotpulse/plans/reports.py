@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpulse.functions.clock import utc_instant
+from slotpulse.functions.clock import minute_tick, utc_instant
 from slotpulse.operators import analytics, forecast, quality, sensors
 from slotpulse.operators.readings import decode_messages, type_readings
 from slotpulse.plans import occupancy, tables
@@ -90,7 +90,8 @@ def feed_health_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_state_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied slots per zone and tick from each slot's last known state."""
-    return sensors.slot_states(tables.live_readings(spark, data_dir), tables.zone_map(spark, data_dir))
+    ticks = tables.feed(spark, data_dir, tables.LIVE).select(minute_tick("timestamp").alias("tick"))
+    return sensors.slot_states(tables.live_readings(spark, data_dir), tables.zone_map(spark, data_dir), ticks)
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,3 +182,15 @@ def test_zone_sums_shuffle_path_equals_broadcast_path(spark):
     small = rollups.zone_sums(readings, zone_map, "tick")
     large = rollups.zone_sums(readings, zone_map, "tick", max_broadcast_rows=0)
     assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reconciliation_zone_sum_equals_zone_job_total(spark, folder):
+    path = os.path.join(data_root(), folder)
+    recon = {(_utc(r.processing_time)): r.zone_sum for r in reports.zone_carpark_reconciliation(spark, path).collect()}
+    zone_totals = defaultdict(int)
+    for r in occupancy.zone_occupancy(spark, path).collect():
+        zone_totals[_utc(r.processing_time)] += r.zone_occupancy or 0
+    assert all(recon[t] == zone_totals.get(t, 0) for t in recon)
+    carpark = {_utc(r.processing_time): r.slot_occupancy or 0 for r in occupancy.carpark_tick_occupancy(spark, path).collect()}
+    assert {t: r for t, r in carpark.items()} == {t: r.carpark_sum for t, r in ((_utc(x.processing_time), x) for x in reports.zone_carpark_reconciliation(spark, path).collect())}
