@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotpulse.functions.clock import MINUTE_MICROS
 from slotpulse.operators.enrich import zone_rows, zone_slots
 
 
@@ -108,5 +107,3 @@ def slot_states(readings_with_tick: DataFrame, zone_map: DataFrame, ticks: DataF
         F.col("slots").cast("bigint").alias("slots"),
     )
 
-
-__all__ = ["MINUTE_MICROS", "last_seen", "report_rate", "slot_states"]

@@ -20,10 +20,25 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`RECOMMENDED_CONF` to a running session."""
+# Settings for long-running streaming queries: state kept in RocksDB (off
+# heap, spills to local disk, incremental changelog checkpoints) instead of
+# the in-memory map. They take effect for queries started without a
+# checkpoint; an existing checkpoint keeps the provider it was created with.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def configure(spark: SparkSession, streaming: bool = False) -> SparkSession:
+    """Apply :data:`RECOMMENDED_CONF` (and :data:`STREAMING_CONF`) to a running session."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if streaming:
+        for key, value in STREAMING_CONF.items():
+            spark.conf.set(key, value)
     return spark
 
 
