@@ -329,3 +329,23 @@ def test_kafka_options():
     latest = kafka_stream_options("b:9092", "slots-live", starting_offsets="latest", max_offsets_per_trigger=200)
     assert latest["startingOffsets"] == "latest" and latest["maxOffsetsPerTrigger"] == "200"
     assert KafkaSink("b:9092", "sp-slot-occupancy").options() == {"kafka.bootstrap.servers": "b:9092", "topic": "sp-slot-occupancy"}
+
+
+def test_append_job_on_rocksdb_state_store(spark, workdir):
+    from slotpulse.session import STREAMING_CONF
+
+    old = {k: spark.conf.get(k, None) for k in STREAMING_CONF}
+    try:
+        for key, value in STREAMING_CONF.items():
+            spark.conf.set(key, value)
+        stage_batches(spark, _event_batches(), f"{workdir}/src")
+        spec = jobs.carpark_event_total_job("append_rocksdb", _stream(spark, f"{workdir}/src"), "10 seconds")
+        jobs.run_available(spark, spec, FolderSink(f"{workdir}/out", "t"), f"{workdir}/ckpt")
+    finally:
+        for key, value in old.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    emitted = {b: v for b, v in _by_batch(spark, f"{workdir}/out").items() if v}
+    assert emitted == {2: [_rec("10:00:00", 4)], 3: [_rec("10:01:00", 1)], 4: [_rec("10:02:00", 1)]}
