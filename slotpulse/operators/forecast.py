@@ -1,16 +1,18 @@
-"""Forecasting each zone's per-tick occupancy from earlier ticks.
+"""Forecasting each zone's per-tick occupancy for the rest of the day.
 
-Per-tick zone sums are noisy: readings arrive late, repeat, or chatter, so a
-single last value is a poor guide to the next hours. The model is a robust
-level per zone: the median of the zone's last ``k`` sums before the cut-off.
-``k`` is learned by backtesting: the last hour of the training data is held
-out, every candidate ``k`` forecasts it from the data before it, and the
-window with the lowest mean absolute error across all zones wins. Zones with
-no history before the cut-off get 0.
+Car-park occupancy follows a daily cycle: it climbs through the morning,
+peaks, and falls back toward the morning's levels. From the ticks before the
+cut-off each zone's series is smoothed (a trailing median over
+``SMOOTHING_MINUTES``, since single ticks are noisy: late, repeated and
+chattering readings all count) and its peak time located. The forecast for a
+later tick ``t`` is the smoothed level at the time mirrored around the peak,
+``2 * peak - t``: the decline is read off the zone's own rise. Mirrored times
+before the zone's first tick take its first smoothed level; zones with no
+history before the cut-off get 0.
 
-Everything is a DataFrame aggregate keyed by zone (one zone's rows are its
-ticks, bounded by the time span); the choice of ``k`` is a scalar subquery,
-never a driver-side loop.
+Everything is keyed by zone, and a zone's rows are its ticks, bounded by the
+time span. The lookup of the mirrored time is an as-of join written as a
+union and an ordered window (``last`` ignoring NULLs), with no cross join.
 """
 
 from __future__ import annotations
@@ -18,27 +20,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATE_WINDOWS = (1, 3, 5, 10, 20, 30, 60, 120)
-BACKTEST_MINUTES = 60
+SMOOTHING_MINUTES = 15
+_MINUTE = 60_000_000
 
 
-def _level_candidates(history: DataFrame) -> DataFrame:
-    """Per zone, the median of its last k sums for every candidate k: ``zone_id, levels``."""
-    newest_first = Window.partitionBy("zone_id").orderBy(F.col("processing_time").desc())
-    ranked = history.withColumn("age", F.row_number().over(newest_first))
-    medians = [
-        F.percentile(F.when(F.col("age") <= k, F.col("zone_occupancy")), F.lit(0.5)).alias(f"m{k}")
-        for k in CANDIDATE_WINDOWS
-    ]
-    return ranked.groupBy("zone_id").agg(*medians).select(
-        "zone_id", F.array(*[F.col(f"m{k}") for k in CANDIDATE_WINDOWS]).alias("levels")
+def _smoothed(train: DataFrame) -> DataFrame:
+    """Per zone and tick: the median of the zone's sums over the trailing window."""
+    trailing = (
+        Window.partitionBy("zone_id")
+        .orderBy(F.unix_micros("processing_time"))
+        .rangeBetween(-(SMOOTHING_MINUTES * _MINUTE) + 1, 0)
+    )
+    # The trailing frame holds at most SMOOTHING_MINUTES ticks; its median is
+    # taken from the sorted frame values.
+    window_values = F.array_sort(F.collect_list(F.col("zone_occupancy").cast("double")).over(trailing))
+    n = F.size(window_values)
+    lower = F.element_at(window_values, F.floor((n + 1) / 2).cast("int"))
+    upper = F.element_at(window_values, F.floor(n / 2).cast("int") + 1)
+    return train.select(
+        "zone_id",
+        F.unix_micros("processing_time").alias("at"),
+        ((lower + upper) / 2).alias("level"),
     )
-
-
-def _predict(levels_by_zone: DataFrame, targets: DataFrame, choice: F.Column) -> DataFrame:
-    joined = targets.join(levels_by_zone, "zone_id", "left")
-    level = F.element_at(F.col("levels"), choice + F.lit(1))
-    return joined.withColumn("predicted", F.coalesce(level, F.lit(0.0)).cast("double"))
 
 
 def forecast_zone_occupancy(zone_rows_per_tick: DataFrame, cutoff: F.Column) -> DataFrame:
@@ -51,22 +54,31 @@ def forecast_zone_occupancy(zone_rows_per_tick: DataFrame, cutoff: F.Column) ->
         "zone_id", "processing_time", "zone_occupancy"
     )
     train = rows.where(F.col("processing_time") <= cutoff)
-    targets = rows.where(F.col("processing_time") > cutoff)
+    targets = rows.where(F.col("processing_time") > cutoff).select("zone_id", "processing_time")
 
-    pseudo_cutoff = cutoff - F.expr(f"INTERVAL {BACKTEST_MINUTES} MINUTES")
-    hist = train.where(F.col("processing_time") <= pseudo_cutoff)
-    held_out = train.where(F.col("processing_time") > pseudo_cutoff)
-    scored = held_out.join(_level_candidates(hist), "zone_id", "left")
-    errors = scored.agg(
-        *[
-            F.sum(F.abs(F.col("zone_occupancy") - F.coalesce(F.col("levels")[i], F.lit(0.0)))).alias(f"e{i}")
-            for i in range(len(CANDIDATE_WINDOWS))
-        ]
+    levels = _smoothed(train)
+    peaks = levels.groupBy("zone_id").agg(F.max_by("at", F.struct(F.col("level"), -F.col("at"))).alias("peak_at"))
+
+    points = levels.select("zone_id", "at", "level", F.lit(None).cast("timestamp").alias("target"), F.lit(0).alias("kind"))
+    queries = targets.join(peaks, "zone_id", "left").select(
+        "zone_id",
+        (F.lit(2) * F.col("peak_at") - F.unix_micros("processing_time")).alias("at"),
+        F.lit(None).cast("double").alias("level"),
+        F.col("processing_time").alias("target"),
+        F.lit(1).alias("kind"),
     )
-    ranked = F.array_min(
-        F.array(*[F.struct(F.coalesce(F.col(f"e{i}"), F.lit(0.0)).alias("err"), F.lit(i).alias("idx")) for i in range(len(CANDIDATE_WINDOWS))])
+    ordered = Window.partitionBy("zone_id").orderBy("at", "kind")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    looked_up = points.unionByName(queries).select(
+        "zone_id",
+        "target",
+        "kind",
+        F.last("level", ignorenulls=True).over(so_far).alias("as_of"),
+        F.first("level", ignorenulls=True).over(whole).alias("earliest"),
+    )
+    return looked_up.where(F.col("kind") == 1).select(
+        "zone_id",
+        F.col("target").alias("processing_time"),
+        F.coalesce("as_of", "earliest", F.lit(0.0)).cast("double").alias("predicted"),
     )
-    choice = errors.select(ranked.getField("idx")).scalar()
-
-    predicted = _predict(_level_candidates(train), targets, choice)
-    return predicted.select("zone_id", "processing_time", "predicted")

@@ -118,7 +118,7 @@ def occupancy_forecast(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
     """Forecast each zone's per-tick occupancy after ``cutoff`` (UTC) from earlier ticks.
 
     The zone series (one row per zone and tick, bounded by the time span) is
-    materialised once, since the backtest and the forecast both read it.
+    materialised once, since the model's history and its targets both read it.
     """
     series = materialise(occupancy.zone_occupancy(spark, data_dir))
     return forecast.forecast_zone_occupancy(series, utc_instant(cutoff))
