@@ -349,3 +349,26 @@ def test_append_job_on_rocksdb_state_store(spark, workdir):
                 spark.conf.set(key, value)
     emitted = {b: v for b, v in _by_batch(spark, f"{workdir}/out").items() if v}
     assert emitted == {2: [_rec("10:00:00", 4)], 3: [_rec("10:01:00", 1)], 4: [_rec("10:02:00", 1)]}
+
+
+def test_strict_cutoff_model_matches_single_watermark_engine(spark, workdir):
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    old = spark.conf.get(key, None)
+    batches = _replay_feed(seed=13, intervals=12)
+    try:
+        spark.conf.set(key, "false")
+        stage_batches(spark, batches, f"{workdir}/src")
+        spec = jobs.carpark_event_total_job("strict", _stream(spark, f"{workdir}/src"), "2 seconds")
+        jobs.run_available(spark, spec, FolderSink(f"{workdir}/out", "t"), f"{workdir}/ckpt")
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+    streamed = _records(read_folder_output(spark, f"{workdir}/out"))
+    readings = decode_readings(envelope_frame(spark, [r for b in batches for r in b]))
+    strict = lateness.published_event_totals(readings, 2.0, lag=lateness.STRICT_LAG)
+    modelled = carpark_event_records(strict.select(F.lit(1).alias("carpark_id"), "event_time", F.col("total").cast("int").alias("slot_occupancy")))
+    assert streamed == _records(modelled)
+    strict_late = lateness.late_readings(readings, 2.0, lag=lateness.STRICT_LAG).count()
+    assert strict_late > lateness.late_readings(readings, 2.0).count()
