@@ -48,7 +48,7 @@ def tick_expr(ts: str) -> str:
 
 def ms_text(ts: str) -> str:
     """SQL for a time as ``YYYY-MM-DDTHH:MM:SS.mmmZ`` (UTC, milliseconds cut)."""
-    return f"strftime({ts}, '%Y-%m-%dT%H:%M:%S.%gZ')"
+    return f"strftime(({ts}) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ')"
 
 
 def decoded_cte(table: str, name: str = "decoded") -> str:
