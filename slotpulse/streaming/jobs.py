@@ -40,6 +40,7 @@ from slotpulse.operators.records import (
     display_records,
     zone_records,
 )
+from slotpulse.scratch import fits_broadcast
 from slotpulse.streaming.sinks import BatchFolderWriter, FolderSink, KafkaSink
 
 LIVE_TRIGGER = "1 minute"
@@ -78,7 +79,7 @@ def static_zone_map(zone_map: DataFrame, max_rows: int = MAX_BROADCAST_MAP_ROWS)
     start; a small map is broadcast, a larger one is shuffle-joined.
     """
     rows = zone_rows(zone_map)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if fits_broadcast(rows, max_rows) else rows
 
 
 def zone_occupancy_frame(feed: DataFrame, zone_map: DataFrame, clock: str = "wall") -> DataFrame:
