@@ -194,3 +194,14 @@ def test_reconciliation_zone_sum_equals_zone_job_total(spark, folder):
     assert all(recon[t] == zone_totals.get(t, 0) for t in recon)
     carpark = {_utc(r.processing_time): r.slot_occupancy or 0 for r in occupancy.carpark_tick_occupancy(spark, path).collect()}
     assert {t: r for t, r in carpark.items()} == {t: r.carpark_sum for t, r in ((_utc(x.processing_time), x) for x in reports.zone_carpark_reconciliation(spark, path).collect())}
+
+
+def test_narrow_feed_scans_are_spread_and_wide_ones_are_not(spark):
+    from slotpulse.sources.feeds import read_feed, table_path
+
+    path = table_path(os.path.join(data_root(), "sf0.001"), "feed_live")
+    spread = read_feed(spark, path, min_partitions=64)
+    kept = read_feed(spark, path, min_partitions=1)
+    assert spread.rdd.getNumPartitions() == 64
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert spread.count() == kept.count()
