@@ -52,3 +52,28 @@ def utc_instant(value: str | dt.datetime) -> Column:
     delta = moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
     return F.timestamp_micros(F.lit(micros))
+
+
+def _as_utc(value: str | dt.datetime) -> dt.datetime:
+    moment = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+    return moment.replace(tzinfo=dt.timezone.utc) if moment.tzinfo is None else moment.astimezone(dt.timezone.utc)
+
+
+def _ceil_minute(moment: dt.datetime) -> dt.datetime:
+    floored = moment.replace(second=0, microsecond=0)
+    return floored if floored == moment else floored + dt.timedelta(minutes=1)
+
+
+def broker_time_range(start: str | dt.datetime | None, end: str | dt.datetime | None) -> tuple:
+    """Broker-time bounds ``[lo, hi)`` of the records whose minute tick is in ``[start, end)``.
+
+    A record's tick is its broker time floored to the minute plus one minute,
+    so the tick is at or after ``start`` exactly when the broker time is at or
+    after ``start - 1 minute`` rounded up to a whole minute (likewise for
+    ``end``). Filters on the raw broker time reach the Parquet scan, unlike
+    filters on the derived tick. Open ends are None.
+    """
+    one = dt.timedelta(minutes=1)
+    lo = None if start is None else _ceil_minute(_as_utc(start) - one)
+    hi = None if end is None else _ceil_minute(_as_utc(end) - one)
+    return lo, hi

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpulse.functions.clock import utc_instant
+from slotpulse.functions.clock import broker_time_range, utc_instant
 from slotpulse.operators import rollups
 from slotpulse.operators.enrich import enrich_with_zone
 from slotpulse.operators.records import carpark_event_records, zone_records
@@ -88,7 +88,14 @@ def zone_occupancy_backfill(
     record remains. Without ``output`` a fresh folder under the checkpoint
     root is used. Returns the range's published records: ``key, value``.
     """
-    rows = zone_occupancy(spark, data_dir).where(_tick_range(F.col("processing_time"), start, end))
+    lo, hi = broker_time_range(start, end)
+    readings = tables.live_readings(spark, data_dir)
+    if lo is not None:
+        readings = readings.where(F.col("broker_time") >= utc_instant(lo))
+    if hi is not None:
+        readings = readings.where(F.col("broker_time") < utc_instant(hi))
+    rows = rollups.zone_tick_occupancy(readings, tables.zone_map(spark, data_dir))
+    rows = rows.where(_tick_range(F.col("processing_time"), start, end))
     target = output or scratch_path(spark, "zone_occupancy_backfill")
     label = _range_label(start, end)
     publish_once(zone_records(rows), target, "range", label)

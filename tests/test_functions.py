@@ -124,3 +124,19 @@ def test_checked_int_raises_on_overflow(spark):
     assert ok == 2147483647
     with pytest.raises(Exception, match="32-bit"):
         spark.range(1).select(checked_int(F.lit(2147483648).cast("bigint")).alias("v")).collect()
+
+
+def test_broker_time_range_matches_tick_range(spark):
+    from slotpulse.functions.clock import broker_time_range
+
+    lo, hi = broker_time_range("2026-03-02 07:00", "2026-03-02 08:00:30")
+    assert (lo, hi) == (
+        dt.datetime(2026, 3, 2, 6, 59, tzinfo=UTC),
+        dt.datetime(2026, 3, 2, 8, 0, tzinfo=UTC),
+    )
+    stamps = [dt.datetime(2026, 3, 2, 6, 58, 59, 999999) + dt.timedelta(seconds=s) for s in range(0, 3800, 7)]
+    df = spark.createDataFrame([(s,) for s in stamps], "ts timestamp").select("ts", minute_tick("ts").alias("tick"))
+    for r in df.collect():
+        in_ticks = dt.datetime(2026, 3, 2, 7, 0) <= r.tick < dt.datetime(2026, 3, 2, 8, 0, 30)
+        in_broker = lo.replace(tzinfo=None) <= r.ts < hi.replace(tzinfo=None)
+        assert in_ticks == in_broker, r
