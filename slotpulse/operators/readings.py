@@ -3,8 +3,8 @@
 Nothing here filters, deduplicates or repairs: every broker record yields one
 row, so exact duplicates, producer retries, keepalives and unreadable messages
 all pass through, the unreadable ones with NULL fields. Each function is a
-projection, so it works the same on a batch or a streaming DataFrame and stays
-inside one whole-stage-codegen span.
+row-wise projection (the parse sits in a one-row generator), so it works the
+same on a batch or a streaming DataFrame and never shuffles.
 """
 
 from __future__ import annotations

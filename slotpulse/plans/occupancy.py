@@ -8,6 +8,8 @@ clock (see :func:`slotpulse.functions.clock.minute_tick`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,8 @@ def zone_event_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_occupancy_backfill(
     spark: SparkSession,
     data_dir: str,
-    start: str | None = None,
-    end: str | None = None,
+    start: str | dt.datetime | None = None,
+    end: str | dt.datetime | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Recompute the zone records for ticks in ``[start, end)`` and write them.
@@ -103,9 +105,9 @@ def zone_occupancy_backfill(
     return published.where(F.col("range").cast("string") == F.lit(label)).select("key", "value")
 
 
-def _range_label(start: str | None, end: str | None) -> str:
-    def clean(text: str | None, open_end: str) -> str:
-        return open_end if text is None else "".join(ch for ch in text if ch.isalnum())
+def _range_label(start, end) -> str:
+    def clean(value, open_end: str) -> str:
+        return open_end if value is None else "".join(ch for ch in str(value) if ch.isalnum())
 
     return f"{clean(start, 'begin')}_{clean(end, 'end')}"
 
