@@ -14,6 +14,12 @@ WIRE_JSON_OPTIONS = {
 }
 
 
+def json_value(fields: list[tuple[str, Column | str]]) -> Column:
+    """Compact JSON text of the given fields, in order, NULL fields left out."""
+    cols = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in fields]
+    return F.to_json(F.struct(*cols), WIRE_JSON_OPTIONS)
+
+
 def keyed_json(
     df: DataFrame,
     key: Column,
@@ -26,9 +32,4 @@ def keyed_json(
     holding each value; the order of the list is the order in the JSON text.
     Columns named in ``keep`` are carried along after the record.
     """
-    cols = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in fields]
-    return df.select(
-        key.cast("string").alias("key"),
-        F.to_json(F.struct(*cols), WIRE_JSON_OPTIONS).alias("value"),
-        *keep,
-    )
+    return df.select(key.cast("string").alias("key"), json_value(fields).alias("value"), *keep)

@@ -14,7 +14,7 @@ shuffle join, and a hot key never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotpulse.functions.numbers import checked_int
@@ -74,6 +74,35 @@ def zone_sums(
     return zone_sums_from_nodes(per_node, zone_map, time_col, keys)
 
 
+ZONE_SET_ID = 0
+TICK_SET_ID = 6
+
+
+def live_totals(sums: DataFrame, zone_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Zone totals and car-park totals per tick in one aggregation of per-node sums.
+
+    ``sums`` are :func:`node_sums` over ``tick``. They are left-joined once
+    with the map rows, each flagged as its node's first row, and aggregated
+    with two grouping sets: ``(zone_id, matched, tick)`` gives zone totals
+    (rows with ``matched``), ``(tick)`` gives car-park totals counting every
+    node once. Output: ``set_id, zone_id, matched, tick, zone_total,
+    carpark_total``; ``set_id`` is :data:`ZONE_SET_ID` or :data:`TICK_SET_ID`.
+    The feed under the sums is read once for both results.
+    """
+    first_row = Window.partitionBy("node_id").orderBy("zone_id")
+    flagged = zone_rows(zone_map).select(
+        "node_id", "zone_id", F.lit(True).alias("in_map"), (F.row_number().over(first_row) == 1).alias("first_row")
+    )
+    side = F.broadcast(flagged) if fits_broadcast(flagged, max_broadcast_rows) else flagged
+    joined = sums.join(side, "node_id", "left").withColumn("matched", F.col("in_map").isNotNull())
+    counted_once = ~F.col("matched") | F.col("first_row")
+    return joined.groupingSets([["zone_id", "matched", "tick"], ["tick"]], "zone_id", "matched", "tick").agg(
+        F.grouping_id().alias("set_id"),
+        F.sum(F.when(F.col("matched"), F.col("node_sum"))).alias("zone_total"),
+        F.sum(F.when(counted_once, F.col("node_sum"))).alias("carpark_total"),
+    )
+
+
 def zone_rows_from_totals(sums: DataFrame) -> DataFrame:
     """Zone totals per tick as published rows: ``processing_time, zone_id, zone_occupancy``."""
     return sums.select(

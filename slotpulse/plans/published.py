@@ -15,10 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpulse.functions.clock import utc_instant
+from slotpulse.functions.clock import minute_tick, utc_instant
 from slotpulse.functions.numbers import checked_int
+from slotpulse.functions.wire import json_value
 from slotpulse.operators import lateness, rollups
-from slotpulse.operators.records import carpark_event_records, carpark_tick_records, display_records, zone_records
+from slotpulse.operators.records import (
+    carpark_event_records,
+    carpark_tick_fields,
+    carpark_tick_records,
+    display_fields,
+    display_records,
+    zone_fields,
+    zone_records,
+)
 from slotpulse.operators.enrich import zone_rows
 from slotpulse.plans import occupancy, tables
 from slotpulse.scratch import fits_broadcast
@@ -156,29 +165,52 @@ def occupancy_service(
     """Everything the five-query service publishes, tagged with the query name.
 
     Output: ``query, key, value``. Feeds are never merged; each query's rows
-    are that query's own result. The three live-feed results are derived
-    from one per-node, per-tick aggregation of the live feed, so it is read
-    and parsed once.
+    are that query's own result. The three live-feed results come from one
+    aggregation of the live feed (zone and car-park totals as two grouping
+    sets, see :func:`rollups.live_totals`), each aggregated row emitting its
+    records, so the live feed is read and parsed once. The newest tick, which
+    the append job withholds, is found from broker times alone.
     """
-    live = tables.live_readings(spark, data_dir)
-    zone_map = tables.zone_map(spark, data_dir)
-    sums = rollups.node_sums(live, "tick")
-    small_map = fits_broadcast(zone_rows(zone_map))
-    zone_totals = rollups.zone_sums_from_nodes(sums, zone_map, "tick", broadcast_map=small_map)
-    totals = rollups.tick_totals_from_nodes(sums)
-    carpark_rows = rollups.carpark_rows_from_totals(totals, carpark_id)
-    newest = totals.select(F.max("tick")).scalar()
-    parts = [
-        ("zone_occupancy_job", zone_records(rollups.zone_rows_from_totals(zone_totals))),
-        ("display_message_job", display_records(rollups.display_rows_from_totals(totals, board_id))),
-        ("carpark_tick_total_job", carpark_tick_records(carpark_rows.where(F.col("processing_time") < newest))),
+    newest = tables.feed(spark, data_dir, tables.LIVE).select(F.max(minute_tick("timestamp"))).scalar()
+    sums = rollups.node_sums(tables.live_readings(spark, data_dir), "tick")
+    totals = rollups.live_totals(sums, tables.zone_map(spark, data_dir))
+    is_zone = (F.col("set_id") == rollups.ZONE_SET_ID) & F.col("matched")
+    is_tick = F.col("set_id") == rollups.TICK_SET_ID
+    zone_record = F.struct(
+        F.lit("zone_occupancy_job").alias("query"),
+        F.col("zone_id").cast("string").alias("key"),
+        json_value(zone_fields("tick", "zone_id", checked_int(F.col("zone_total"), "zone occupancy"))).alias("value"),
+    )
+    display_record = F.struct(
+        F.lit("display_message_job").alias("query"),
+        F.lit(board_id).alias("key"),
+        json_value(display_fields(F.lit(board_id), rollups.display_text(F.col("carpark_total")))).alias("value"),
+    )
+    carpark_record = F.struct(
+        F.lit("carpark_tick_total_job").alias("query"),
+        F.lit(str(carpark_id)).alias("key"),
+        json_value(
+            carpark_tick_fields(
+                F.lit(carpark_id).cast("int"), "tick", checked_int(F.col("carpark_total"), "slot occupancy")
+            )
+        ).alias("value"),
+    )
+    live = totals.select(
+        F.explode(
+            F.array(
+                F.when(is_zone, zone_record),
+                F.when(is_tick, display_record),
+                F.when(is_tick & (F.col("tick") < newest), carpark_record),
+            )
+        ).alias("record")
+    ).where(F.col("record").isNotNull()).select("record.*")
+    replays = [
         ("carpark_event_total_fast2_job", carpark_event_total_fast2_job(spark, data_dir, fast2_trigger_seconds, carpark_id)),
         ("carpark_event_total_fast3_job", carpark_event_total_fast3_job(spark, data_dir, fast3_trigger_seconds, carpark_id)),
     ]
-    out = None
-    for name, df in parts:
-        tagged = df.select(F.lit(name).alias("query"), "key", "value")
-        out = tagged if out is None else out.unionByName(tagged)
+    out = live
+    for name, df in replays:
+        out = out.unionByName(df.select(F.lit(name).alias("query"), "key", "value"))
     return out
 
 
