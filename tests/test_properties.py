@@ -205,3 +205,18 @@ def test_narrow_feed_scans_are_spread_and_wide_ones_are_not(spark):
     assert spread.rdd.getNumPartitions() == 64
     assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
     assert spread.count() == kept.count()
+
+
+def test_live_totals_shuffle_path_equals_broadcast_path(spark):
+    from slotpulse.operators import rollups
+
+    path = os.path.join(data_root(), "odd")
+    sums = rollups.node_sums(tables.live_readings(spark, path), "tick")
+    zone_map = tables.zone_map(spark, path)
+    small = rollups.live_totals(sums, zone_map)
+    large = rollups.live_totals(sums, zone_map, max_broadcast_rows=0)
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+    zone = small.where((F.col("set_id") == rollups.ZONE_SET_ID) & F.col("matched"))
+    direct = rollups.zone_sums(tables.live_readings(spark, path), zone_map, "tick")
+    got = sorted(((r.zone_id, r.tick, r.zone_total) for r in zone.collect()), key=str)
+    assert got == sorted(((r.zone_id, r.tick, r.total) for r in direct.collect()), key=str)
