@@ -372,3 +372,22 @@ def test_strict_cutoff_model_matches_single_watermark_engine(spark, workdir):
     assert streamed == _records(modelled)
     strict_late = lateness.late_readings(readings, 2.0, lag=lateness.STRICT_LAG).count()
     assert strict_late > lateness.late_readings(readings, 2.0).count()
+
+
+def test_service_requires_both_replay_triggers(spark, workdir):
+    stage_batches(spark, _live_batches(1), f"{workdir}/src")
+    stream = _stream(spark, f"{workdir}/src")
+    service = OccupancyService(
+        spark,
+        live=stream,
+        fast2=stream,
+        fast3=stream,
+        zone_map=_zone_lines(spark),
+        fast2_trigger="12 seconds",
+        fast3_trigger="",
+        destinations=folder_destinations(f"{workdir}/out"),
+        checkpoint_root=f"{workdir}/ckpt",
+    )
+    with pytest.raises(ValueError):
+        service.start()
+    assert service.queries == []
