@@ -76,7 +76,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     lookup = F.broadcast(windows) if windows.count() <= MAX_BROADCAST_WINDOWS else windows
 
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    met = _hashes(template_words(texts)).select("doc", F.posexplode("windows").alias("at", "window")).join(lookup, "window")
+    # The outer form keeps the optimizer from computing every window twice, to filter empty arrays first.
+    met = _hashes(template_words(texts)).select("doc", F.posexplode_outer("windows").alias("at", "window")).join(lookup, "window")
     hits = staged(met.select("doc", "item", "place", (F.col("at") - F.col("place")).alias("shift")), "window-hits")
     totals = windows.groupBy("item").agg(F.countDistinct("place").alias("item_windows"))
 
@@ -98,6 +99,6 @@ def _inconsistent(texts: DataFrame, hits: DataFrame, candidates: DataFrame, fill
     shifts = hits.join(candidates, ["doc", "item"], "left_semi").select("doc", "item", "shift").distinct()
     wanted = shifts.join(fillers, "item").select("doc", "item", "shift", "value", (F.col("place") + F.col("shift")).alias("at"))
     own = texts.join(candidates.select("doc").distinct(), "doc", "left_semi")
-    own = template_words(own, values=True).select("doc", F.posexplode("words").alias("at", "own"))
+    own = template_words(own, values=True).select("doc", F.posexplode_outer("words").alias("at", "own"))
     values = wanted.join(own.where(F.col("own").startswith("~")), ["doc", "at"])
     return values.groupBy("doc", "item", "shift", "value").agg(F.countDistinct("own").alias("n")).where("n > 1").select("doc", "item", "shift").distinct()
