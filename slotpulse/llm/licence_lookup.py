@@ -71,7 +71,8 @@ def scan(docs: DataFrame, known: DataFrame, id_column: str = "doc_id", text_colu
     """
     lines = _canonical_lines(docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")))
     whole = lines.select("id", F.sha2(F.array_join("lines", " "), 256).alias("canonical_sha256"), "lines")
-    parts = whole.select("id", "canonical_sha256", F.explode(F.concat(F.array("canonical_sha256"), F.array_distinct(F.transform("lines", lambda x: F.sha2(x, 256))))).alias("digest"))
+    # The outer form keeps the optimizer from computing the digests twice, to filter empty arrays first.
+    parts = whole.select("id", "canonical_sha256", F.explode_outer(F.concat(F.array("canonical_sha256"), F.array_distinct(F.transform("lines", lambda x: F.sha2(x, 256))))).alias("digest"))
     named = parts.join(F.broadcast(known), "digest", "left")
     is_whole = F.col("digest") == F.col("canonical_sha256")
     found = named.groupBy("id", "canonical_sha256").agg(F.max(F.when(is_whole, F.col("licence"))).alias("licence"), F.array_sort(F.collect_set("licence")).alias("notices"))
