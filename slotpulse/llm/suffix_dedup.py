@@ -4,7 +4,7 @@ A byte of a document goes when it lies in a string of ``length`` bytes that also
 starts in a document with a smaller id. Only suffixes with an equal first
 ``length`` bytes matter, so the suffix array is built in independent parts:
 
-1. Every window of ``length`` bytes has a smallest 16-byte hash. Consecutive
+1. Every window of ``length`` bytes has a smallest 12-byte hash. Consecutive
    windows with the same smallest hash form one segment. Equal windows have
    equal smallest hashes, so segments are dealt to tasks by that hash, and no
    match is split between tasks. Within a map task, a repeated segment is
@@ -34,12 +34,28 @@ from pyspark.sql.types import StructType
 
 from slotpulse.llm.common import slices, utf8
 
-ANCHOR = 16  # bytes hashed at each position
+ANCHOR = 12  # bytes hashed at each position
 SHALLOW = 16  # depth of the multikey quicksort, two 8-byte characters
 MAX_WINDOWS = 255  # of one segment
+LEVEL = 3  # of compression
 CHUNK_BYTES = 4 << 20  # text handled at once by a map task
-BUCKET_BYTES = 12 << 20  # text whose segments one sorting task gets, about
-SEGMENT = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("windows", "u1")])
+BUCKET_BYTES = 16 << 20  # text whose segments one sorting task gets, about
+SEGMENT = np.dtype([("anchor", "<u4"), ("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("windows", "u1")])
+
+
+def _pack(table: np.ndarray) -> bytes:
+    """A table's columns one after the other, as differences where neighbours are alike, for good compression."""
+    return b"".join((np.diff(table[c], prepend=table[c].dtype.type(0)) if c in ("doc", "key", "start") else table[c]).tobytes() for c in SEGMENT.names)
+
+
+def _unpack(data: bytes, at: int, rows: int) -> np.ndarray:
+    table = np.empty(rows, SEGMENT)
+    for c in SEGMENT.names:
+        kind = SEGMENT[c]
+        column = np.frombuffer(data, kind, rows, at)
+        table[c] = np.cumsum(column, dtype=kind) if c in ("doc", "key", "start") else column
+        at += rows * kind.itemsize
+    return table
 
 
 def _words(buffer: np.ndarray, order: str = "<") -> np.ndarray:
@@ -56,7 +72,7 @@ def _segments(buffer: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
     words = _words(buffer)
     anchors = words[:n] * np.uint64(0x9E3779B97F4A7C15)
     anchors ^= anchors >> np.uint64(32)
-    anchors += words[8 : n + 8]
+    anchors += words[ANCHOR - 8 : n + ANCHOR - 8]
     anchors *= np.uint64(0xC2B2AE3D27D4EB4F)
     anchors ^= anchors >> np.uint64(29)
     span, width = 1, length - ANCHOR + 1
@@ -96,7 +112,7 @@ def _deal(buckets: int, length: int):
     """Map side: segments by bucket, and the spans that one chunk settles itself."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=LEVEL).compress
         for batch in slices(batches, "text", CHUNK_BYTES):
             pieces = list(_pieces(batch, length))
             for low in range(0, len(pieces), 5000):
@@ -108,7 +124,7 @@ def _deal(buckets: int, length: int):
         anchors, text, start, windows = _segments(np.frombuffer(joined, np.uint8), bounds, length)
         ids = np.array([p[0] for p in pieces], np.int64)
         table = np.empty(len(anchors), SEGMENT)
-        table["anchor"], table["doc"], table["windows"] = anchors, ids[text], windows
+        table["anchor"], table["doc"], table["windows"] = anchors & np.uint64(0xFFFFFFFF), ids[text], windows
         table["key"] = np.array([p[1] for p in pieces], np.int32)[text]
         table["start"] = start - bounds[text] + np.array([p[2] for p in pieces], np.int64)[text]
         parts = [joined[a:b] for a, b in zip(start.tolist(), (start + windows + length - 1).tolist())]
@@ -116,19 +132,19 @@ def _deal(buckets: int, length: int):
         holder: dict[bytes, int] = {}
         first = np.fromiter(map(holder.setdefault, parts, table["doc"].tolist()), np.int64, len(parts))
         settled = first < table["doc"]
-        bucket = (anchors >> np.uint64(20)) % np.uint64(buckets)
+        bucket = (anchors >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) % np.uint64(2**61 - 1) % np.uint64(buckets)
         blobs, to = [], []
         spans = table[settled]
         owners = (spans["doc"] % buckets).astype(np.int64)
         by_owner = np.argsort(owners, kind="stable")
-        done = {int(k): spans[rows].tobytes() for k, rows in _runs(owners, by_owner)}
+        done = {int(k): spans[rows] for k, rows in _runs(owners, by_owner)}
         left = np.flatnonzero(~settled)
         sent = {int(k): left[rows] for k, rows in _runs(bucket[left], np.argsort(bucket[left], kind="stable"))}
         for k in sorted({*done, *sent}):
             rows = sent.get(k, left[:0])
-            head = table[rows].tobytes()
             body = b"".join([parts[i] for i in rows.tolist()])
-            blobs.append(pack(struct.pack("<II", len(head), len(body)) + head + body + done.get(k, b"")))
+            over = done.get(k, spans[:0])
+            blobs.append(pack(struct.pack("<III", len(rows), len(over), len(body)) + _pack(table[rows]) + _pack(over) + body))
             to.append(k)
         yield pa.RecordBatch.from_arrays([pa.array(to, pa.int32()), pa.array(blobs, pa.binary())], ["bucket", "blob"])
 
@@ -220,10 +236,10 @@ def _covered(length: int):
         for batch in batches:
             for blob in batch.column("blob"):
                 data = unpack(blob.as_py())
-                head, body = struct.unpack_from("<II", data)
-                tables.append(np.frombuffer(data, SEGMENT, head // SEGMENT.itemsize, 8))
-                bodies.append(data[8 + head : 8 + head + body])
-                done = np.frombuffer(data, SEGMENT, -1, 8 + head + body)
+                rows, over, body = struct.unpack_from("<III", data)
+                tables.append(_unpack(data, 12, rows))
+                done = _unpack(data, 12 + rows * SEGMENT.itemsize, over)
+                bodies.append(data[len(data) - body :])
                 if len(done):
                     yield spans(done, done["start"].astype(np.int64), done["start"].astype(np.int64) + done["windows"] + length - 1)
         if tables:
@@ -249,7 +265,7 @@ def _covered(length: int):
         table = table[wanted]
         del tables, bodies, order, anchors, docs
         # Segments of one anchor stay together, so parts of the anchors can be sorted one after the other.
-        part = (table["anchor"] >> np.uint64(7)) % np.uint64(max(1, len(table) // 60_000))
+        part = table["anchor"] % np.uint32(max(1, len(table) // 60_000))
         for _, rows in _runs(part, np.argsort(part, kind="stable")):
             yield matches(table[rows], b"".join([kept[i] for i in rows.tolist()]))
 
@@ -277,12 +293,21 @@ def _covered(length: int):
     return run
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, since whole texts travel to meet their spans."""
+    pack = zstandard.ZstdCompressor(level=LEVEL).compress
+    for batch in batches:
+        text = pa.array([pack(x.as_py()) for x in batch.column("text")], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", text)
+
+
 def _cut(whole_characters: bool):
     """Drop each text's spans and report what went."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", CHUNK_BYTES):
-            rows = [cut(text.as_py(), cuts) for text, cuts in zip(batch.column("text"), batch.column("cuts"))]
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in slices(batches, "text", CHUNK_BYTES // 4):
+            rows = [cut(unpack(text.as_py()), cuts) for text, cuts in zip(batch.column("text"), batch.column("cuts"))]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns, batch.column("row")], ["doc", "n_bytes", "n_removed", "n_spans", "kept", "row"])
 
@@ -316,10 +341,11 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     row = F.struct(*carried) if carried else F.struct(F.lit(True).alias("present"))
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), utf8(text_column).alias("text"), row.alias("row")).withColumn("key", F.hash("text"))
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    buckets = max(min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (1 << 20))), -(-size // BUCKET_BYTES), 1)
     dealt = texts.where("doc IS NOT NULL").select("doc", "key", "text").mapInArrow(_deal(buckets, length), "bucket int, blob binary")
     spans = dealt.repartitionById(buckets, F.col("bucket")).mapInArrow(_covered(length), "doc long, key int, start long, end long")
     packed = spans.groupBy("doc", "key").agg(F.collect_list(F.shiftleft("start", 32).bitwiseOR(F.col("end"))).alias("cuts"))
-    whole = texts.join(packed, ["doc", "key"], "left").select("doc", "text", "cuts", "row")
+    squeezed = texts.mapInArrow(_squeeze, texts.schema)
+    whole = squeezed.join(packed, ["doc", "key"], "left").select("doc", "text", "cuts", "row")
     schema = StructType.fromDDL("doc long, n_bytes long, n_removed long, n_spans long, kept binary").add("row", whole.schema["row"].dataType)
     return whole.mapInArrow(_cut(whole_characters), schema).withColumnRenamed("doc", id_column)
