@@ -54,7 +54,7 @@ def utc_instant(value: str | dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def _as_utc(value: str | dt.datetime) -> dt.datetime:
+def as_utc(value: str | dt.datetime) -> dt.datetime:
     moment = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
     return moment.replace(tzinfo=dt.timezone.utc) if moment.tzinfo is None else moment.astimezone(dt.timezone.utc)
 
@@ -74,6 +74,6 @@ def broker_time_range(start: str | dt.datetime | None, end: str | dt.datetime |
     filters on the derived tick. Open ends are None.
     """
     one = dt.timedelta(minutes=1)
-    lo = None if start is None else _ceil_minute(_as_utc(start) - one)
-    hi = None if end is None else _ceil_minute(_as_utc(end) - one)
+    lo = None if start is None else _ceil_minute(as_utc(start) - one)
+    hi = None if end is None else _ceil_minute(as_utc(end) - one)
     return lo, hi

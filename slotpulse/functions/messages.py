@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 # The fixed sensor-message schema. Every leaf is text; unknown fields are
 # ignored and names are matched case-sensitively.
 MESSAGE_SCHEMA = "timestamp STRING, nodeID STRING, payload STRUCT<occupied: STRING>"
+_STRUCT_FIELDS = "timestamp: STRING, nodeID: STRING, payload: STRUCT<occupied: STRING>"
 
 # Lenient integer text: optional sign, digits with an optional fraction, or a
 # bare fraction. Anything else (exponents, words, inner spaces) is not a flag.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # ISO date, or date-time with optional fraction and optional Z / +HH:MM zone.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _ISO_DATE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def value_text(value: Column | str) -> Column:
@@ -39,50 +40,20 @@ def value_text(value: Column | str) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-# Extra field that receives the raw text of a message the parser could not
-# convert completely.
-_CORRUPT_FIELD = "_unparsed"
-
-
-def parse_message_raw(text: Column | str) -> Column:
-    """One JSON parse of the message text, with a marker of partial results.
-
-    The struct has the message fields plus ``_unparsed``, which holds the raw
-    text when the parser could not convert the whole message. Use
-    :func:`whole_message` to decide whether the fields can be trusted.
-    """
-    col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(
-        col,
-        f"{MESSAGE_SCHEMA}, {_CORRUPT_FIELD} STRING",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT_FIELD},
-    )
-
-
-def whole_message(raw: Column, text: Column | str) -> Column:
-    """True when the parsed fields come from one well-formed JSON object.
-
-    Only messages the parser marked as partial are checked again, which
-    separates a non-object ``payload`` (fields kept) from truncated text,
-    arrays and plain text (all fields NULL).
-    """
-    col = F.col(text) if isinstance(text, str) else text
-    return raw.getField(_CORRUPT_FIELD).isNull() | F.json_object_keys(col).isNotNull()
-
-
 def parse_message(text: Column | str) -> Column:
     """Parse message text against :data:`MESSAGE_SCHEMA`.
 
-    Returns a struct ``<timestamp, nodeID, payload<occupied>>``. Text that is
-    not one JSON object (truncated, plain text, a top-level array, empty)
-    yields NULL fields; a ``payload`` that is not an object yields a NULL flag
-    while the other fields stay readable. A JSON string gives its content,
-    any other JSON value its JSON text. (Row-wise jobs use
-    :func:`parse_message_raw` in its own projection so the text is parsed
-    once per record.)
+    Returns a struct ``<timestamp, nodeID, payload<occupied>>``, or NULL for
+    text that is not exactly one JSON object (truncated, plain text, an array,
+    empty, or followed by anything else). A ``payload`` that is not an object
+    yields a NULL flag while the other fields stay readable. A JSON string
+    gives its content, any other JSON value its JSON text.
     """
-    raw = parse_message_raw(text)
-    return F.when(whole_message(raw, text), raw.dropFields(_CORRUPT_FIELD))
+    col = F.col(text) if isinstance(text, str) else text
+    # The text is read as the first of two array elements, so a second object or stray text gives another number.
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), col, F.lit(",{}]")), f"ARRAY<STRUCT<{_STRUCT_FIELDS}>>", options)
+    return F.get(F.transform(F.array(elements), lambda found: F.when(F.size(found) == 2, F.get(found, F.lit(0)))), F.lit(0))
 
 
 def flag_to_int(text: Column | str) -> Column:
@@ -95,8 +66,9 @@ def flag_to_int(text: Column | str) -> Column:
     """
     col = F.col(text) if isinstance(text, str) else text
     trimmed = F.trim(col)
-    as_decimal = F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast("decimal(38,18)"))
-    return as_decimal.try_cast("int")
+    # The fraction is cut as text, since a cast would round a long one.
+    whole = F.regexp_replace(trimmed, r"[.].*", "")
+    return F.when(trimmed.rlike(_DECIMAL_TEXT), F.when(whole.rlike("[0-9]"), whole.try_cast("int")).otherwise(0))
 
 
 def text_to_event_time(text: Column | str) -> Column:

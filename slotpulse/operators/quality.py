@@ -122,7 +122,7 @@ def duplicate_deliveries(feeds: DataFrame) -> DataFrame:
     """
     present = feeds.where(F.col("value").isNotNull())
     counts = present.groupBy("topic", "node_id").agg(
-        F.count(F.lit(1)).alias("n_records"), F.countDistinct("value").alias("n_distinct")
+        F.count(F.lit(1)).alias("n_records"), F.countDistinct(F.sha2("value", 256)).alias("n_distinct")
     )
     return counts.withColumn("excess", F.col("n_records") - F.col("n_distinct")).where(F.col("excess") > 0)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotpulse.functions.clock import minute_tick
-from slotpulse.functions.messages import flag_to_int, parse_message_raw, text_to_event_time, value_text, whole_message
+from slotpulse.functions.messages import flag_to_int, parse_message, text_to_event_time, value_text
 
 
 def unwrap_envelope(feed: DataFrame) -> DataFrame:
@@ -41,14 +41,13 @@ def decode_messages(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # (quarantine reasons, report filters) cannot be pushed below a generator,
     # so the optimizer never inlines the parse into a filter condition: each
     # message is parsed exactly once, however the result is filtered.
-    parsed = texts.select(*carried, F.explode(F.array(parse_message_raw("value_text"))).alias("_msg"))
-    whole = whole_message(F.col("_msg"), "value_text")
+    parsed = texts.select(*carried, F.explode(F.array(parse_message("value_text"))).alias("_msg"))
     return parsed.select(
         *carried,
-        F.coalesce(whole & F.col("_msg").isNotNull(), F.lit(False)).alias("is_object"),
-        F.when(whole, F.col("_msg.timestamp")).alias("ts_text"),
-        F.when(whole, F.col("_msg.nodeID")).alias("node_id"),
-        F.when(whole, F.col("_msg.payload.occupied")).alias("occupied_text"),
+        F.col("_msg").isNotNull().alias("is_object"),
+        F.col("_msg.timestamp").alias("ts_text"),
+        F.col("_msg.nodeID").alias("node_id"),
+        F.col("_msg.payload.occupied").alias("occupied_text"),
     )
 
 

@@ -13,14 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpulse.functions.clock import broker_time_range, utc_instant
+from slotpulse.functions.clock import as_utc, broker_time_range, utc_instant
 from slotpulse.operators import rollups
 from slotpulse.operators.enrich import enrich_with_zone
 from slotpulse.operators.records import carpark_event_records, zone_records
 from slotpulse.plans import tables
 from slotpulse.plans.sql_fragments import ms_text, readings_cte, with_ctes, zone_map_cte
 from slotpulse.scratch import scratch_path
-from slotpulse.sources.published import publish_once, read_published
+from slotpulse.sources.published import publish, read_published
+from slotpulse.streaming.jobs import DEFAULT_TOPICS
+from slotpulse.streaming.sinks import BATCH_KEY
 
 
 def zone_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,16 +81,17 @@ def zone_occupancy_backfill(
     start: str | dt.datetime | None = None,
     end: str | dt.datetime | None = None,
     output: str | None = None,
+    topic: str = DEFAULT_TOPICS["zone_occupancy_job"],
 ) -> DataFrame:
     """Recompute the zone records for ticks in ``[start, end)`` and write them.
 
     ``start`` and ``end`` are ISO texts (or datetimes) read as UTC without a zone;
     either may be omitted for an open end. The records of one range are
-    published to ``output`` as one write-once unit named after the range (see
-    :mod:`slotpulse.sources.published`): a second backfill of the same range
-    finds the first one committed and adds nothing, so one copy of each
-    record remains. Without ``output`` a fresh folder under the checkpoint
-    root is used. Returns the range's published records: ``key, value``.
+    published to ``output`` as one unit named after the range's instants (see
+    :mod:`slotpulse.sources.published`), beside the micro-batches of a stream
+    that writes there. A second backfill of the same range replaces the first
+    for readers. Without ``output`` a fresh folder under the checkpoint root
+    is used. Returns the range's published records: ``key, value``.
     """
     lo, hi = broker_time_range(start, end)
     readings = tables.live_readings(spark, data_dir)
@@ -100,16 +103,18 @@ def zone_occupancy_backfill(
     rows = rows.where(_tick_range(F.col("processing_time"), start, end))
     target = output or scratch_path(spark, "zone_occupancy_backfill")
     label = _range_label(start, end)
-    publish_once(zone_records(rows), target, "range", label)
-    published = read_published(spark, target, "range")
-    return published.where(F.col("range").cast("string") == F.lit(label)).select("key", "value")
+    publish(zone_records(rows).select(F.lit(topic).alias("topic"), "key", "value"), target, BATCH_KEY, label)
+    published = read_published(spark, target, BATCH_KEY)
+    return published.where(F.col(BATCH_KEY).cast("string") == F.lit(label)).select("key", "value")
 
 
 def _range_label(start, end) -> str:
-    def clean(value, open_end: str) -> str:
-        return open_end if value is None else "".join(ch for ch in str(value) if ch.isalnum())
+    """One label for each range of instants, however its ends are written."""
 
-    return f"{clean(start, 'begin')}_{clean(end, 'end')}"
+    def text(value, open_end: str) -> str:
+        return open_end if value is None else f"{as_utc(value):%Y%m%dT%H%M%S.%fZ}"
+
+    return f"range_{text(start, 'begin')}_{text(end, 'end')}"
 
 
 def _tick_range(ts: F.Column, start: str | None, end: str | None) -> F.Column:

@@ -23,6 +23,9 @@ encoding are the same functions the batch jobs use.
 
 from __future__ import annotations
 
+import threading
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +43,6 @@ from slotpulse.operators.records import (
     display_records,
     zone_records,
 )
-from slotpulse.scratch import fits_broadcast
 from slotpulse.streaming.sinks import BatchFolderWriter, FolderSink, KafkaSink
 
 LIVE_TRIGGER = "1 minute"
@@ -57,9 +59,8 @@ DEFAULT_TOPICS = {
     "carpark_event_total_fast3_job": "sp-slot-occupancy-3",
 }
 
-# Zone maps up to this many rows are broadcast to the stream's tasks; larger
-# maps are joined with a shuffle on the node id.
-MAX_BROADCAST_MAP_ROWS = 2_000_000
+# How often a running zone job lists the zone-map files again.
+MAP_REFRESH_SECONDS = 2.0
 
 
 def stamp_processing_time(readings: DataFrame, clock: str = "wall") -> DataFrame:
@@ -71,21 +72,33 @@ def stamp_processing_time(readings: DataFrame, clock: str = "wall") -> DataFrame
     raise ValueError(f"clock must be 'wall' or 'broker', not {clock!r}")
 
 
-def static_zone_map(zone_map: DataFrame, max_rows: int = MAX_BROADCAST_MAP_ROWS) -> DataFrame:
-    """The zone map as the static side of a stream-static join.
+def static_zone_map(zone_map: DataFrame) -> tuple[DataFrame, str]:
+    """The zone map as the static side of a stream-static join, and the view that holds it.
 
-    It is not cached, so every micro-batch reads the current map and an edited
-    file is picked up by the next batch. Its row count is checked once at
-    start; a small map is broadcast, a larger one is shuffle-joined.
+    A plan keeps the files and lengths it first listed. Refreshing the view
+    makes the next micro-batch list them again, so longer, changed and added
+    files count. Spark chooses the join by the map's size in each batch.
     """
-    rows = zone_rows(zone_map)
-    return F.broadcast(rows) if fits_broadcast(rows, max_rows) else rows
+    view = f"zone_map_{uuid.uuid4().hex}"
+    zone_map.createOrReplaceTempView(view)
+    return zone_rows(zone_map.sparkSession.table(view)), view
+
+
+def refresh_while_active(query: StreamingQuery, spark: SparkSession, view: str, seconds: float) -> None:
+    """Refresh a view in the background until the query ends."""
+
+    def run() -> None:
+        while query.isActive:
+            spark.catalog.refreshTable(view)
+            time.sleep(seconds)
+
+    threading.Thread(target=run, name=f"refresh-{view}", daemon=True).start()
 
 
 def zone_occupancy_frame(feed: DataFrame, zone_map: DataFrame, clock: str = "wall") -> DataFrame:
     """Zone occupancy records per batch time (update mode)."""
     readings = stamp_processing_time(decode_readings(feed), clock)
-    joined = readings.join(static_zone_map(zone_map), "node_id", "inner")
+    joined = readings.join(zone_map, "node_id", "inner")
     sums = (
         joined.withWatermark("processing_time", BATCH_TIME_DELAY)
         .groupBy("zone_id", "processing_time")
@@ -149,10 +162,12 @@ class JobSpec:
     frame: DataFrame
     output_mode: str
     trigger: str | None = LIVE_TRIGGER
+    refreshed_view: str | None = None
 
 
 def zone_occupancy_job(feed: DataFrame, zone_map: DataFrame, clock: str = "wall") -> JobSpec:
-    return JobSpec("zone_occupancy_job", zone_occupancy_frame(feed, zone_map, clock), "update")
+    rows, view = static_zone_map(zone_map)
+    return JobSpec("zone_occupancy_job", zone_occupancy_frame(feed, rows, clock), "update", refreshed_view=view)
 
 
 def display_message_job(feed: DataFrame, clock: str = "wall", board_id: str = rollups.DEFAULT_BOARD_ID) -> JobSpec:
@@ -191,6 +206,9 @@ def start(
     ``available_now`` processes what is available and stops (for replays and
     backfills); otherwise the job runs on its fixed trigger until stopped.
     """
+    spark = spec.frame.sparkSession
+    if spec.refreshed_view:
+        spark.catalog.refreshTable(spec.refreshed_view)
     writer = (
         spec.frame.writeStream.queryName(spec.name)
         .outputMode(spec.output_mode)
@@ -201,8 +219,12 @@ def start(
     elif spec.trigger:
         writer = writer.trigger(processingTime=spec.trigger)
     if isinstance(sink, KafkaSink):
-        return writer.format("kafka").options(**sink.options()).start()
-    return writer.foreachBatch(sink).start()
+        query = writer.format("kafka").options(**sink.options()).start()
+    else:
+        query = writer.foreachBatch(sink).start()
+    if spec.refreshed_view:
+        refresh_while_active(query, spark, spec.refreshed_view, MAP_REFRESH_SECONDS)
+    return query
 
 
 def checkpoint_location(root: str, name: str) -> str:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import dataclasses
 import os
+import time
 import random
 
 import pytest
@@ -212,6 +214,58 @@ def test_zone_map_edit_is_picked_up_by_the_next_batch(spark, workdir):
     assert second and all('"zoneID":5' in v for v in second)
 
 
+def test_running_job_sees_longer_and_added_zone_map_files(spark, workdir):
+    os.makedirs(f"{workdir}/map")
+    with open(f"{workdir}/map/zones.csv", "w") as f:
+        f.write("a,1\n")
+    batches = _live_batches(2)
+    stage_batches(spark, batches[:1], f"{workdir}/src")
+    spec = jobs.zone_occupancy_job(_stream(spark, f"{workdir}/src"), read_zone_map_csv(spark, f"{workdir}/map"), clock="broker")
+    query = jobs.start(dataclasses.replace(spec, trigger="1 second"), FolderSink(f"{workdir}/out", "zones"), f"{workdir}/ckpt")
+    try:
+        query.processAllAvailable()
+        with open(f"{workdir}/map/zones.csv", "a") as f:
+            f.write("b,2\n")
+        with open(f"{workdir}/map/annex.csv", "w") as f:
+            f.write("c,3\n")
+        time.sleep(2 * jobs.MAP_REFRESH_SECONDS)
+        envelope_frame(spark, batches[1]).coalesce(1).write.parquet(f"{workdir}/src/batch-00001")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    values = [v for _, v in _records(read_folder_output(spark, f"{workdir}/out"))]
+    zones = {tick: {z for z in "123" for v in values if tick in v and f'"zoneID":{z}' in v} for tick in ("10:01:00", "10:02:00")}
+    assert zones == {"10:01:00": {"1"}, "10:02:00": {"1", "2", "3"}}
+
+
+def test_service_fails_if_queries_died_before_run_or_one_cannot_start(spark, workdir, monkeypatch):
+    class Query:
+        name, isActive, stopped = "made-up query", False, False
+
+        def exception(self):
+            return ValueError("made-up failure")
+
+        def stop(self):
+            self.stopped, self.isActive = True, False
+
+    def service():
+        return OccupancyService(spark, None, None, None, None, "1 second", "1 second", {"one": None, "two": None}, workdir)
+
+    dead = service()
+    dead.queries = [Query()]
+    with pytest.raises(RuntimeError):
+        dead.run()
+
+    running = Query()
+    running.isActive = True
+    started = iter([running])
+    monkeypatch.setattr(OccupancyService, "specs", lambda self: [jobs.JobSpec("one", None, "append"), jobs.JobSpec("two", None, "append")])
+    monkeypatch.setattr(jobs, "start", lambda *a, **b: next(started))
+    with pytest.raises(StopIteration):
+        service().start()
+    assert running.stopped
+
+
 def test_service_runs_five_queries_and_matches_batch(spark, workdir):
     live = _live_batches(3)
     fast = _replay_feed(seed=3, intervals=6)
