@@ -1,8 +1,8 @@
 """Document quality by regularised quadratic discriminant analysis.
 
 Both classes get a Gaussian over transformed document statistics. A class
-covariance is shrunk towards its own diagonal and kept from collapsing by a
-share of the pooled variance. The score compares the two log-densities, with
+covariance is shrunk towards its own diagonal and kept from collapsing by the
+pooled variance. The score compares the two log-densities, with
 Mahalanobis distances taken through cached Cholesky factors. Means and
 covariances come from sums over all labelled rows, and scoring is one column
 expression.
@@ -52,11 +52,12 @@ def statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return with_ledger(docs, text_column).select("row", *(F.expr(e).alias(n) for n, e in STATISTICS.items()))
 
 
-def fit(labelled: DataFrame, label_column: str, shrinkage: float = 0.3, floor: float = 0.1) -> dict[int, Gaussian]:
+def fit(labelled: DataFrame, label_column: str, shrinkage: float = 0.1, floor: float = 2.0) -> dict[int, Gaussian]:
     """The two classes' Gaussians from all rows of ``labelled`` whose label is 0 or 1.
 
     ``shrinkage`` scales the correlations down; each variance is at least
-    ``floor`` of the pooled one.
+    ``floor`` times the pooled one. Clean texts vary so little in most rates
+    that, without it, a few repeated lines would count as junk.
     """
     names = list(STATISTICS)
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]

@@ -23,6 +23,7 @@ from slotpulse.llm.common import utf8
 BUCKETS = 1 << 20  # of hashed words
 FOLDS = 3
 KEPT_WORDS = 1500  # most telling word buckets of one model
+LEAST_TELLING = 12.0  # chi-square of a word and the label, below which chance explains it
 PLAIN = bytes.maketrans((string.punctuation + string.ascii_uppercase).encode(), b" " * len(string.punctuation) + string.ascii_lowercase.encode())
 
 
@@ -39,7 +40,8 @@ class Linear:
         hits = np.bincount(words, y[rows], BUCKETS)
         expected = count * y.mean()
         telling = np.where(count >= 3, (hits - expected) ** 2 / np.maximum(expected, 1e-9), 0)
-        kept = np.sort(np.argsort(-telling, kind="stable")[:KEPT_WORDS])
+        kept = np.argsort(-telling, kind="stable")[:KEPT_WORDS]
+        kept = np.sort(kept[telling[kept] >= LEAST_TELLING])
         place = np.full(BUCKETS, -1)
         place[kept] = np.arange(len(kept))
         at = place[words]
