@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from slotpulse.llm.common import slices, utf8
 
 CHUNK_BYTES = 2 << 20
-REMEMBERED = 800_000  # pieces a process remembers at once
+REMEMBERED = 400_000  # pieces a process remembers at once
 SHORT_PIECE = 200  # bytes
 NEVER = 1 << 62
 
