@@ -37,9 +37,9 @@ from slotpulse.llm.common import slices, utf8
 ANCHOR = 12  # bytes hashed at each position
 SHALLOW = 16  # depth of the multikey quicksort, two 8-byte characters
 MAX_WINDOWS = 255  # of one segment
-LEVEL = 3  # of compression
-CHUNK_BYTES = 4 << 20  # text handled at once by a map task
-BUCKET_BYTES = 16 << 20  # text whose segments one sorting task gets, about
+LEVEL = 6  # of compression
+CHUNK_BYTES = 6 << 20  # text handled at once by a map task
+BUCKET_BYTES = 24 << 20  # text whose segments one sorting task gets, about
 SEGMENT = np.dtype([("anchor", "<u4"), ("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("windows", "u1")])
 
 
@@ -341,7 +341,8 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     row = F.struct(*carried) if carried else F.struct(F.lit(True).alias("present"))
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), utf8(text_column).alias("text"), row.alias("row")).withColumn("key", F.hash("text"))
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    buckets = max(min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (1 << 20))), -(-size // BUCKET_BYTES), 1)
+    # Few large buckets compress best, but every core should have some.
+    buckets = max(min(2 * spark.sparkContext.defaultParallelism, -(-size // (1 << 20))), -(-size // BUCKET_BYTES), 1)
     dealt = texts.where("doc IS NOT NULL").select("doc", "key", "text").mapInArrow(_deal(buckets, length), "bucket int, blob binary")
     spans = dealt.repartitionById(buckets, F.col("bucket")).mapInArrow(_covered(length), "doc long, key int, start long, end long")
     packed = spans.groupBy("doc", "key").agg(F.collect_list(F.shiftleft("start", 32).bitwiseOR(F.col("end"))).alias("cuts"))
