@@ -10,8 +10,10 @@ starts in a document with a smaller id. Only suffixes with an equal first
    match is split between tasks. Within a map task, a repeated segment is
    settled at once and only its first copy is sent: a passage that a third of
    all documents share reaches its task once per map chunk.
-2. Each task sorts the suffixes of hashes that occur in two documents by
-   deep-shallow sorting: multikey quicksort on 8-byte characters down to a
+2. Equal windows also agree on half of what surrounds their smallest hash's
+   12 bytes, before or after. Segments that share neither side with another
+   document hold no match and are left out. Each task sorts the suffixes of
+   the rest by deep-shallow sorting: multikey quicksort on 8-byte characters down to a
    shallow depth, then blind tries for the groups that still share a prefix.
    Runs of equal suffixes give the covered spans.
 3. Spans meet their document, whose remaining bytes are joined.
@@ -40,7 +42,8 @@ MAX_WINDOWS = 255  # of one segment
 LEVEL = 6  # of compression
 CHUNK_BYTES = 6 << 20  # text handled at once by a map task
 BUCKET_BYTES = 24 << 20  # text whose segments one sorting task gets, about
-SEGMENT = np.dtype([("anchor", "<u4"), ("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("windows", "u1")])
+SEGMENT = np.dtype([("anchor", "<u4"), ("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("windows", "u1"), ("place", "u1")])
+NO_PLACE = 255  # of a segment whose anchor occurs more than once
 
 
 def _pack(table: np.ndarray) -> bytes:
@@ -63,8 +66,17 @@ def _words(buffer: np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray(shape=(len(buffer) - 7,), dtype=f"{order}u8", buffer=buffer.data, strides=(1,))
 
 
-def _segments(buffer: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, text number, start and window count of each segment.
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbours."""
+    span = 1
+    while span * 2 <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[: span - width], values[width - span :]) if span < width else values
+
+
+def _segments(buffer: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Anchor, text number, start, window count and the anchor's place of each segment.
 
     ``buffer`` holds the texts end to end plus 32 bytes of padding, ``bounds`` their limits.
     """
@@ -75,27 +87,62 @@ def _segments(buffer: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
     anchors += words[ANCHOR - 8 : n + ANCHOR - 8]
     anchors *= np.uint64(0xC2B2AE3D27D4EB4F)
     anchors ^= anchors >> np.uint64(29)
-    span, width = 1, length - ANCHOR + 1
-    while span * 2 <= width:
-        anchors = np.minimum(anchors[:-span], anchors[span:])
-        span *= 2
-    if span < width:
-        anchors = np.minimum(anchors[: span - width], anchors[width - span :])
+    # The low bits tell positions apart. With the bits turned round, the last of equal hashes wins instead of the first.
+    width = length - ANCHOR + 1
+    mask = np.uint64(2 ** width.bit_length() - 1)
+    anchors = anchors & ~mask | np.arange(n, dtype=np.uint64) & mask
+    several = _smallest(anchors ^ mask, width)
+    anchors = _smallest(anchors, width)
+    several = (several ^ anchors) & mask != mask
     sizes = np.maximum(np.diff(bounds) - length + 1, 0)
     text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     ends = np.cumsum(sizes)
     at = np.arange(len(text)) + np.repeat(bounds[:-1] - (ends - sizes), sizes)
-    anchors = anchors[at]
+    anchors, several = anchors[at], several[at]
+    found = anchors & mask
+    anchors &= ~mask
     new = np.ones(len(at), bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     runs = np.diff(np.append(first, len(at)))
+    repeats = np.append(0, np.cumsum(several))
+    odd = (repeats[first + runs] > repeats[first]) | (found[first] != found[first + runs - 1]) | (runs > width) | (width >= NO_PLACE)
+    place = np.where(odd, NO_PLACE, (found[first] - at[first].astype(np.uint64)) & mask)
     if len(runs) and runs.max() > MAX_WINDOWS:
         pieces = -(-runs // MAX_WINDOWS)
         piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        first = np.repeat(first, pieces) + piece * MAX_WINDOWS
+        first, place = np.repeat(first, pieces) + piece * MAX_WINDOWS, np.repeat(place, pieces)
         runs = np.diff(np.append(first, len(at)))
-    return anchors[first], text[first], at[first], runs
+    return anchors[first], text[first], at[first], runs, place
+
+
+def _sides(body: bytes, table: np.ndarray, length: int) -> list[np.ndarray]:
+    """Hashes of each segment's anchor with half of a window's other bytes, before and after it; 0 if they lie outside."""
+    side = (length - ANCHOR + 1) // 2
+    size = ANCHOR + side
+    words, long = _words(np.frombuffer(body, np.uint8)), table["windows"].astype(np.int64) + length - 1
+    begins, hashes = np.cumsum(long) - long, []
+    for shift in (-side, 0):
+        low = table["place"].astype(np.int64) + shift
+        inside = (low >= 0) & (low + size <= long) & (table["place"] != NO_PLACE)
+        start, value = (begins + low)[inside], np.uint64(1)
+        for depth in [*range(0, size - 8, 8), size - 8]:
+            value = (value ^ words[start + depth]) * np.uint64(0x9E3779B97F4A7C15)
+            value ^= value >> np.uint64(32)
+        hashes.append(np.zeros(len(table), np.uint64))
+        hashes[-1][inside] = value
+    return hashes
+
+
+def _in_two(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether two documents have the key, for each key."""
+    order = np.argsort(keys)
+    keys, docs = keys[order], docs[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    several = np.minimum.reduceat(docs, firsts) != np.maximum.reduceat(docs, firsts)
+    found = np.empty(len(keys), bool)
+    found[order] = np.repeat(several, np.diff(np.append(firsts, len(docs))))
+    return found
 
 
 def _pieces(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, int, bytes]]:
@@ -121,10 +168,11 @@ def _deal(buckets: int, length: int):
     def chunk(pieces, pack) -> Iterator[pa.RecordBatch]:
         joined = b"".join(p[3] for p in pieces) + bytes(32)
         bounds = np.cumsum([0, *(len(p[3]) for p in pieces)])
-        anchors, text, start, windows = _segments(np.frombuffer(joined, np.uint8), bounds, length)
+        anchors, text, start, windows, place = _segments(np.frombuffer(joined, np.uint8), bounds, length)
         ids = np.array([p[0] for p in pieces], np.int64)
         table = np.empty(len(anchors), SEGMENT)
         table["anchor"], table["doc"], table["windows"] = anchors & np.uint64(0xFFFFFFFF), ids[text], windows
+        table["place"] = place
         table["key"] = np.array([p[1] for p in pieces], np.int32)[text]
         table["start"] = start - bounds[text] + np.array([p[2] for p in pieces], np.int64)[text]
         parts = [joined[a:b] for a, b in zip(start.tolist(), (start + windows + length - 1).tolist())]
@@ -232,7 +280,7 @@ def _covered(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        tables, bodies = [], []
+        tables, bodies, sides = [], [], []
         for batch in batches:
             for blob in batch.column("blob"):
                 data = unpack(blob.as_py())
@@ -240,21 +288,21 @@ def _covered(length: int):
                 tables.append(_unpack(data, 12, rows))
                 done = _unpack(data, 12 + rows * SEGMENT.itemsize, over)
                 bodies.append(data[len(data) - body :])
+                sides.append(_sides(bodies[-1], tables[-1], length) if rows else [np.zeros(0, np.uint64)] * 2)
                 if len(done):
                     yield spans(done, done["start"].astype(np.int64), done["start"].astype(np.int64) + done["windows"] + length - 1)
         if tables:
-            yield from shared(tables, bodies)
+            yield from shared(tables, bodies, sides)
 
-    def shared(tables, bodies) -> Iterator[pa.RecordBatch]:
+    def shared(tables, bodies, sides) -> Iterator[pa.RecordBatch]:
         table = np.concatenate(tables)
-        order = np.argsort(table["anchor"], kind="stable")
-        anchors, docs = table["anchor"][order], table["doc"][order]
-        firsts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[: len(anchors)])
-        if not len(firsts):
+        if not len(table):
             return
-        several = np.minimum.reduceat(docs, firsts) != np.maximum.reduceat(docs, firsts)
-        wanted = np.zeros(len(table), bool)
-        wanted[order] = np.repeat(several, np.diff(np.append(firsts, len(docs))))
+        # An anchor that occurs twice in one segment may have matched by either place, so its segments all stay.
+        repeated = np.isin(table["anchor"], np.unique(table["anchor"][table["place"] == NO_PLACE]))
+        wanted = repeated & _in_two(table["anchor"], table["doc"])
+        for hashes in map(np.concatenate, zip(*sides)):
+            wanted |= (hashes != 0) & _in_two(hashes, table["doc"])
         kept, low = [], 0
         for part, body in zip(tables, bodies):
             sizes = part["windows"].astype(np.int64) + length - 1
@@ -263,9 +311,11 @@ def _covered(length: int):
             kept += [body[a:b] for a, b in zip((ends - sizes)[at].tolist(), ends[at].tolist())]
             low += len(part)
         table = table[wanted]
-        del tables, bodies, order, anchors, docs
+        tables.clear()
+        bodies.clear()
+        sides.clear()
         # Segments of one anchor stay together, so parts of the anchors can be sorted one after the other.
-        part = table["anchor"] % np.uint32(max(1, len(table) // 60_000))
+        part = (table["anchor"] >> np.uint32(8)) % np.uint32(max(1, len(table) // 60_000))
         for _, rows in _runs(part, np.argsort(part, kind="stable")):
             yield matches(table[rows], b"".join([kept[i] for i in rows.tolist()]))
 
