@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from slotpulse.operators import rollups
 from slotpulse.operators.enrich import map_multiplicity, zone_rows
-from slotpulse.scratch import MAX_BROADCAST_ROWS, fits_broadcast
 
 QUARANTINE_REASONS = ("no_value", "not_json", "no_node", "bad_flag", "bad_time")
 
 # A well-formed sensor id: exactly 16 lower-case hexadecimal digits.
-SENSOR_ID_PATTERN = r"^[0-9a-f]{16}$"
+SENSOR_ID_PATTERN = r"^[0-9a-f]{16}\z"
 
 
 def quarantine_reason(typed: DataFrame) -> F.Column:
@@ -179,33 +178,27 @@ def feed_health(readings_with_tick: DataFrame, zone_map: DataFrame) -> DataFrame
     )
 
 
-def reconcile(readings_with_tick: DataFrame, zone_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def reconcile(zone_totals: DataFrame, carpark_totals: DataFrame, readings_with_tick: DataFrame, zone_map: DataFrame) -> DataFrame:
     """Check per tick that zone sums, unmapped readings and repeated map rows add up.
 
-    Output: ``processing_time, carpark_sum, zone_sum, unmapped_sum,
-    extra_sum, balanced``. ``carpark_sum`` is the car-park total,
-    ``zone_sum`` the total of the zone sums (NULL zone included; each reading
-    counts once per map row of its node), ``unmapped_sum`` the flags of
-    readings whose node has no map row and ``extra_sum`` the flags counted
-    again for nodes with several map rows. NULLs count as 0. ``balanced``
-    holds when ``carpark_sum = zone_sum + unmapped_sum - extra_sum``.
-
-    One pass: the feed is summed per node and tick, joined with the number of
-    map rows per node (broadcast when the map is small), and all four sums
-    are taken in one aggregation per tick.
+    ``zone_totals`` and ``carpark_totals`` are the rows of the two occupancy
+    jobs; the other two sums are taken from the readings, so a fault in either
+    job shows. Output: ``processing_time, carpark_sum, zone_sum, unmapped_sum,
+    extra_sum, balanced``. ``unmapped_sum`` holds the flags of readings whose
+    node has no map row, ``extra_sum`` those counted again for nodes with
+    several map rows. NULLs count as 0. ``balanced`` holds when ``carpark_sum =
+    zone_sum + unmapped_sum - extra_sum``.
     """
-    sums = rollups.node_sums(readings_with_tick, "tick")
-    multiplicity = map_multiplicity(zone_map)
-    small_map = fits_broadcast(zone_rows(zone_map), max_broadcast_rows)
-    joined = sums.join(F.broadcast(multiplicity) if small_map else multiplicity, "node_id", "left")
+    joined = rollups.node_sums(readings_with_tick, "tick").join(map_multiplicity(zone_map), "node_id", "left")
     node_total = F.coalesce(F.col("node_sum"), F.lit(0))
-    mapped = F.col("n_map_rows").isNotNull()
-    out = joined.groupBy(F.col("tick").alias("processing_time")).agg(
-        F.sum(node_total).cast("bigint").alias("carpark_sum"),
-        F.sum(F.when(mapped, node_total * F.col("n_map_rows")).otherwise(0)).cast("bigint").alias("zone_sum"),
-        F.sum(F.when(mapped, 0).otherwise(node_total)).cast("bigint").alias("unmapped_sum"),
-        F.sum(F.when(mapped, node_total * (F.col("n_map_rows") - 1)).otherwise(0)).cast("bigint").alias("extra_sum"),
+    rest = joined.groupBy(F.col("tick").alias("processing_time")).agg(
+        F.sum(F.when(F.col("n_map_rows").isNull(), node_total).otherwise(0)).alias("unmapped_sum"),
+        F.sum(F.coalesce(node_total * (F.col("n_map_rows") - 1), F.lit(0))).alias("extra_sum"),
     )
-    return out.withColumn(
+    zones = zone_totals.groupBy("processing_time").agg(F.sum("zone_occupancy").alias("zone_sum"))
+    carpark = carpark_totals.select("processing_time", F.col("slot_occupancy").alias("carpark_sum"))
+    both = carpark.join(zones, "processing_time", "left").join(rest, "processing_time", "left")
+    sums = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("carpark_sum", "zone_sum", "unmapped_sum", "extra_sum")]
+    return both.select("processing_time", *sums).withColumn(
         "balanced", F.col("carpark_sum") == F.col("zone_sum") + F.col("unmapped_sum") - F.col("extra_sum")
     )

@@ -140,11 +140,6 @@ def tick_totals(readings_with_tick: DataFrame) -> DataFrame:
     return readings_with_tick.groupBy("tick").agg(_flag_sum().alias("total"))
 
 
-def tick_totals_from_nodes(sums: DataFrame) -> DataFrame:
-    """Car-park flag sum per tick from per-node partial sums (NULL node included)."""
-    return sums.groupBy("tick").agg(F.sum("node_sum").alias("total"))
-
-
 def carpark_rows_from_totals(totals: DataFrame, carpark_id: int = DEFAULT_CARPARK_ID) -> DataFrame:
     """Per-tick totals as ``carpark_id, processing_time, slot_occupancy`` rows."""
     return totals.select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotpulse.functions.clock import minute_tick, utc_instant
-from slotpulse.operators import analytics, forecast, quality, sensors
+from slotpulse.operators import analytics, forecast, quality, sensors, stays
 from slotpulse.operators.readings import decode_messages, type_readings
 from slotpulse.plans import occupancy, tables
 from slotpulse.plans.sql_fragments import readings_cte, with_ctes, zone_map_cte
@@ -50,7 +50,13 @@ def unmapped_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_carpark_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick, whether zone sums, unmapped and repeated-map readings add up to the car-park total."""
-    return quality.reconcile(tables.live_readings(spark, data_dir), tables.zone_map(spark, data_dir))
+    jobs = occupancy.zone_occupancy(spark, data_dir), occupancy.carpark_tick_occupancy(spark, data_dir)
+    return quality.reconcile(*jobs, tables.live_readings(spark, data_dir), tables.zone_map(spark, data_dir))
+
+
+def parking_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live feed's parking stays per sensor, with start, end and length."""
+    return stays.parking_stays(tables.readings(spark, data_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +198,19 @@ SELECT c.tick AS processing_time, c.carpark_sum::BIGINT AS carpark_sum,
 FROM carpark c LEFT JOIN zone_sums zs USING (tick) LEFT JOIN side sd USING (tick)
 """
 
+SENSOR_STAYS_SQL = with_ctes(readings_cte("feed_live", "r")) + """,
+states AS (
+    SELECT node_id, event_time, max(occupied) AS taken FROM r
+    WHERE node_id IS NOT NULL AND event_time IS NOT NULL AND occupied IN (0, 1) GROUP BY node_id, event_time
+),
+taken AS (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY event_time) - row_number() OVER (PARTITION BY node_id, taken ORDER BY event_time) AS run FROM states),
+stays AS (SELECT node_id, min(event_time) AS start_time, max(event_time) AS last_time, count(*) AS n_times FROM taken WHERE taken = 1 GROUP BY node_id, run)
+SELECT s.node_id, s.start_time, min(f.event_time) AS end_time,
+       (epoch_us(min(f.event_time)) - epoch_us(s.start_time)) / 60000000.0 AS minutes, s.n_times
+FROM stays s LEFT JOIN states f ON f.node_id = s.node_id AND f.taken = 0 AND f.event_time > s.last_time
+GROUP BY s.node_id, s.start_time, s.n_times
+"""
+
 REPEATED_DELIVERIES_SQL = with_ctes(*_THREE_FEEDS) + f"""
 SELECT topic, node_id, count(*)::BIGINT AS n_records, count(DISTINCT "value")::BIGINT AS n_distinct,
        (count(*) - count(DISTINCT "value"))::BIGINT AS excess

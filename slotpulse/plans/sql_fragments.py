@@ -88,13 +88,13 @@ def readings_cte(table: str, name: str = "readings") -> str:
     )
 
 
-def zone_map_cte(name: str = "zone_map") -> str:
-    """CTE ``name``: the zone map parsed from ``zone_lines`` (``line_id, node_id, zone_id``)."""
+def zone_map_cte(name: str = "zone_map", table: str = "zone_lines", first: str = "line_id") -> str:
+    """CTE ``name``: the zone map parsed from a table of lines (``first, node_id, zone_id``)."""
     return f"""{name}_fields AS (
-    SELECT line_id, string_split(line, ',') AS f FROM zone_lines WHERE line <> ''
+    SELECT {first}, string_split(line, ',') AS f FROM {table} WHERE line <> ''
 ),
 {name} AS (
-    SELECT line_id,
+    SELECT {first},
            CASE WHEN f[1] = '' THEN NULL
                 WHEN length(f[1]) >= 2 AND starts_with(f[1], '"') AND ends_with(f[1], '"') THEN f[1][2:-2]
                 ELSE f[1] END AS node_id,

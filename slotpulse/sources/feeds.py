@@ -8,9 +8,14 @@ every downstream transformation serves batch and streaming alike.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotpulse.functions.clock import utc_instant
+
 # Spark's Kafka source schema: the envelope of every broker record.
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -68,7 +73,7 @@ def read_feed_stream(
     path: str,
     *,
     max_files_per_trigger: int | None = None,
-    latest_first: bool = False,
+    since: str | dt.datetime | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Replay stored feed files as an unbounded stream with the envelope schema.
@@ -76,15 +81,16 @@ def read_feed_stream(
     ``path`` is a folder (new files dropped into it are picked up as they
     arrive), a glob, or one stored file. Every file is read from the first
     one (the earliest position); ``max_files_per_trigger`` caps the work per
-    micro-batch and is unset (no cap) unless given.
+    micro-batch and is unset (no cap) unless given. Records that the broker
+    appended before ``since`` are skipped; give the time of the first start to
+    begin at the latest position, and the same time again on a restart.
     """
     path = stream_glob(path)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(file_format)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if latest_first:
-        reader = reader.option("latestFirst", "true")
-    return reader.load(path)
+    feed = reader.load(path)
+    return feed if since is None else feed.where(F.col("timestamp") >= utc_instant(since))
 
 
 def kafka_stream_options(

@@ -154,6 +154,25 @@ def carpark_event_total_frame(feed: DataFrame, carpark_id: int = rollups.DEFAULT
     return carpark_event_records(rows)
 
 
+def multi_carpark_total_frame(feed: DataFrame, zone_map: DataFrame, clock: str = "wall") -> DataFrame:
+    """Total records per car park and batch time of a shared feed (append mode).
+
+    ``zone_map`` has ``carpark_id, node_id``. A reading counts once in each car
+    park that lists its sensor; readings of unlisted sensors form the NULL car park.
+    """
+    sensors = zone_map.where(F.col("node_id").isNotNull()).select("carpark_id", "node_id").distinct()
+    readings = stamp_processing_time(decode_readings(feed), clock)
+    sums = (
+        readings.join(sensors, "node_id", "left")
+        .withWatermark("processing_time", TICK_TOTAL_DELAY)
+        .groupBy("carpark_id", "processing_time")
+        .agg(F.sum("occupied").alias("total"))
+    )
+    return carpark_tick_records(
+        sums.select("carpark_id", "processing_time", checked_int(F.col("total"), "slot occupancy").alias("slot_occupancy"))
+    )
+
+
 @dataclass(frozen=True)
 class JobSpec:
     """A streaming query ready to start: its frame, output mode and trigger."""
@@ -178,6 +197,10 @@ def carpark_tick_total_job(feed: DataFrame, clock: str = "wall", carpark_id: int
     return JobSpec("carpark_tick_total_job", carpark_tick_total_frame(feed, clock, carpark_id), "append")
 
 
+def multi_carpark_total_job(feed: DataFrame, zone_map: DataFrame, clock: str = "wall") -> JobSpec:
+    return JobSpec("multi_carpark_total_job", multi_carpark_total_frame(feed, zone_map, clock), "append")
+
+
 def carpark_event_total_job(
     name: str, feed: DataFrame, trigger: str, carpark_id: int = rollups.DEFAULT_CARPARK_ID
 ) -> JobSpec:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from slotpulse.plans import decoding, occupancy, published, reports, streams
+from slotpulse.plans import decoding, occupancy, parks, published, reports, streams
 from tests.support import data_root, diff_summary, duckdb_rows, norm_rows, spark_rows
 
 CASES = {
@@ -41,6 +41,9 @@ CASES = {
     "zone_map_issues": (reports.zone_map_issues, reports.ZONE_MAP_DEFECTS_SQL),
     "unmapped_reading_report": (reports.unmapped_reading_report, reports.UNMAPPED_READINGS_SQL),
     "zone_carpark_reconciliation": (reports.zone_carpark_reconciliation, reports.TICK_RECONCILIATION_SQL),
+    "parking_stays": (reports.parking_stays, reports.SENSOR_STAYS_SQL),
+    "multi_carpark_total_job": (parks.multi_carpark_total_job, parks.PARK_TOTAL_RECORDS_SQL),
+    "carpark_history_job": (parks.carpark_history_job, parks.PARK_HOURS_SQL),
     "duplicate_delivery_report": (reports.duplicate_delivery_report, reports.REPEATED_DELIVERIES_SQL),
     "sensor_report_rate": (reports.sensor_report_rate, reports.SENSOR_RATES_SQL),
     "future_reading_report": (reports.future_reading_report, reports.FUTURE_STAMPED_READINGS_SQL),
@@ -63,3 +66,12 @@ def test_job_matches_reference_sql(spark, name, folder):
     got = norm_rows(spark_rows(job(spark, path)))
     want = norm_rows(duckdb_rows(sql, path))
     assert got == want, diff_summary(got, want)
+
+
+def test_a_job_started_at_the_latest_position_skips_earlier_records(spark):
+    path = os.path.join(data_root(), "sf0.001")
+    sql = published.ZONE_JOB_RECORDS_SQL
+    later = sql.replace("FROM feed_live", """FROM (SELECT * FROM feed_live WHERE "timestamp" >= TIMESTAMPTZ '2026-03-02 10:00:30Z')""")
+    assert later != sql
+    got = norm_rows(spark_rows(published.zone_occupancy_from_latest(spark, path, "2026-03-02 10:00:30")))
+    assert got and got == norm_rows(duckdb_rows(later, path))
