@@ -42,6 +42,7 @@ MAX_WINDOWS = 255  # of one segment
 LEVEL = 6  # of compression
 CHUNK_BYTES = 6 << 20  # text handled at once by a map task
 BUCKET_BYTES = 24 << 20  # text whose segments one sorting task gets, about
+SORTED_SEGMENTS = 30_000  # sorted at once, about
 SEGMENT = np.dtype([("anchor", "<u4"), ("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("windows", "u1"), ("place", "u1")])
 NO_PLACE = 255  # of a segment whose anchor occurs more than once
 
@@ -116,7 +117,7 @@ def _segments(buffer: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
     return anchors[first], text[first], at[first], runs, place
 
 
-def _sides(body: bytes, table: np.ndarray, length: int) -> list[np.ndarray]:
+def _sides(body: memoryview, table: np.ndarray, length: int) -> list[np.ndarray]:
     """Hashes of each segment's anchor with half of a window's other bytes, before and after it; 0 if they lie outside."""
     side = (length - ANCHOR + 1) // 2
     size = ANCHOR + side
@@ -280,44 +281,47 @@ def _covered(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        tables, bodies, sides = [], [], []
+        blobs, tables, sides = [], [], []
         for batch in batches:
             for blob in batch.column("blob"):
-                data = unpack(blob.as_py())
+                data = unpack(blob.as_buffer())
                 rows, over, body = struct.unpack_from("<III", data)
-                tables.append(_unpack(data, 12, rows))
                 done = _unpack(data, 12 + rows * SEGMENT.itemsize, over)
-                bodies.append(data[len(data) - body :])
-                sides.append(_sides(bodies[-1], tables[-1], length) if rows else [np.zeros(0, np.uint64)] * 2)
+                if rows:
+                    blobs.append(blob)
+                    tables.append(_unpack(data, 12, rows))
+                    sides.append(_sides(memoryview(data)[len(data) - body :], tables[-1], length))
                 if len(done):
                     yield spans(done, done["start"].astype(np.int64), done["start"].astype(np.int64) + done["windows"] + length - 1)
         if tables:
-            yield from shared(tables, bodies, sides)
+            yield from shared(unpack, blobs, tables, sides)
 
-    def shared(tables, bodies, sides) -> Iterator[pa.RecordBatch]:
+    def shared(unpack, blobs, tables, sides) -> Iterator[pa.RecordBatch]:
+        counts = [len(t) for t in tables]
         table = np.concatenate(tables)
-        if not len(table):
-            return
+        tables.clear()
         # An anchor that occurs twice in one segment may have matched by either place, so its segments all stay.
         repeated = np.isin(table["anchor"], np.unique(table["anchor"][table["place"] == NO_PLACE]))
         wanted = repeated & _in_two(table["anchor"], table["doc"])
         for hashes in map(np.concatenate, zip(*sides)):
             wanted |= (hashes != 0) & _in_two(hashes, table["doc"])
-        kept, low = [], 0
-        for part, body in zip(tables, bodies):
-            sizes = part["windows"].astype(np.int64) + length - 1
-            ends = np.cumsum(sizes)
-            at = np.flatnonzero(wanted[low : low + len(part)])
-            kept += [body[a:b] for a, b in zip((ends - sizes)[at].tolist(), ends[at].tolist())]
-            low += len(part)
-        table = table[wanted]
-        tables.clear()
-        bodies.clear()
         sides.clear()
+        # Bytes are unpacked once more, since all of a bucket's would take several times the memory of those wanted.
+        kept, low = bytearray(), 0
+        for n, blob in zip(counts, blobs):
+            data, sizes = unpack(blob.as_buffer()), table["windows"][low : low + n].astype(np.int64) + length - 1
+            ends = np.cumsum(sizes) + len(data) - sizes.sum()
+            at = np.flatnonzero(wanted[low : low + n])
+            kept += b"".join([data[a:b] for a, b in zip((ends - sizes)[at].tolist(), ends[at].tolist())])
+            low += n
+        blobs.clear()
+        table, kept = table[wanted], memoryview(kept)
+        ends = np.cumsum(table["windows"].astype(np.int64) + length - 1)
+        starts = np.append(0, ends)[:-1]
         # Segments of one anchor stay together, so parts of the anchors can be sorted one after the other.
-        part = (table["anchor"] >> np.uint32(8)) % np.uint32(max(1, len(table) // 60_000))
+        part = (table["anchor"] >> np.uint32(8)) % np.uint32(max(1, len(table) // SORTED_SEGMENTS))
         for _, rows in _runs(part, np.argsort(part, kind="stable")):
-            yield matches(table[rows], b"".join([kept[i] for i in rows.tolist()]))
+            yield matches(table[rows], b"".join([kept[a:b] for a, b in zip(starts[rows].tolist(), ends[rows].tolist())]))
 
     def matches(table: np.ndarray, body: bytes) -> pa.RecordBatch:
         windows = table["windows"].astype(np.int64)
