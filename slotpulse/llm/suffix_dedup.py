@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,8 @@ SHALLOW = 16  # depth of the multikey quicksort, two 8-byte characters
 MAX_WINDOWS = 255  # of one segment
 LEVEL = 6  # of compression
 CHUNK_BYTES = 6 << 20  # text handled at once by a map task
-BUCKET_BYTES = 24 << 20  # text whose segments one sorting task gets, about
+BLOCK_BYTES = 1 << 20  # text hashed at once, as this takes many times its memory
+BUCKET_BYTES = 12 << 20  # text whose segments one sorting task gets, about
 SORTED_SEGMENTS = 30_000  # sorted at once, about
 SEGMENT = np.dtype([("anchor", "<u4"), ("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("windows", "u1"), ("place", "u1")])
 NO_PLACE = 255  # of a segment whose anchor occurs more than once
@@ -117,6 +119,17 @@ def _segments(buffer: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
     return anchors[first], text[first], at[first], runs, place
 
 
+def _segments_by_block(buffer: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """``_segments``, for a block of texts at a time."""
+    found, low = [], 0
+    while low < len(bounds) - 1:
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + BLOCK_BYTES, "right")) - 1)
+        anchors, text, start, *rest = _segments(buffer[bounds[low] : bounds[high] + 32], bounds[low : high + 1] - bounds[low], length)
+        found.append((anchors, text + low, start + bounds[low], *rest))
+        low = high
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _sides(body: memoryview, table: np.ndarray, length: int) -> list[np.ndarray]:
     """Hashes of each segment's anchor with half of a window's other bytes, before and after it; 0 if they lie outside."""
     side = (length - ANCHOR + 1) // 2
@@ -161,15 +174,21 @@ def _deal(buckets: int, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=LEVEL).compress
-        for batch in slices(batches, "text", CHUNK_BYTES):
-            pieces = list(_pieces(batch, length))
-            for low in range(0, len(pieces), 5000):
-                yield from chunk(pieces[low : low + 5000], pack)
+        held, size = [], 0
+        for batch in batches:
+            for piece in _pieces(batch, length):
+                held.append(piece)
+                size += len(piece[3])
+                if size >= CHUNK_BYTES or len(held) == 5000:
+                    yield from chunk(sorted(held, key=itemgetter(0)), pack)
+                    held, size = [], 0
+        if held:
+            yield from chunk(sorted(held, key=itemgetter(0)), pack)
 
     def chunk(pieces, pack) -> Iterator[pa.RecordBatch]:
         joined = b"".join(p[3] for p in pieces) + bytes(32)
         bounds = np.cumsum([0, *(len(p[3]) for p in pieces)])
-        anchors, text, start, windows, place = _segments(np.frombuffer(joined, np.uint8), bounds, length)
+        anchors, text, start, windows, place = _segments_by_block(np.frombuffer(joined, np.uint8), bounds, length)
         ids = np.array([p[0] for p in pieces], np.int64)
         table = np.empty(len(anchors), SEGMENT)
         table["anchor"], table["doc"], table["windows"] = anchors & np.uint64(0xFFFFFFFF), ids[text], windows
