@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders,
 other words are lower-cased and punctuation goes. A name is a capitalised word
-within a sentence. Every window of five template words of every document is
+within a sentence. One that starts a sentence may be a name or not, so windows
+with such words are compared in both forms, as words and as names. Every window of five template words of every document is
 hash-joined to the windows of the benchmark. An item leaks into a document that
 holds at least 80 % of the item's windows.
 
@@ -32,10 +33,11 @@ UNITS = "kg|g|mg|lb|lbs|oz|km|m|cm|mm|mi|miles?|ft|feet|in|inch(?:es)?|l|ml|litr
 def template_words(texts: DataFrame, values: bool = False) -> DataFrame:
     """Replace the column ``text`` by ``words``: ``~n`` for names, ``~d`` for numbers, ``~u`` for units, else the word.
 
-    With ``values`` the placeholders carry what they stand for.
+    A capitalised word that starts a sentence becomes ``~s`` and the word. With ``values`` the placeholders carry what they stand for.
     """
     text = F.regexp_replace("text", "[~_]", " ")
     text = F.regexp_replace(text, r"\p{Lu}(?<=[^\s.!?:;]\s\p{Lu})[\p{L}\p{M}]+", f" ~n{'$0' if values else ''} ")
+    text = F.regexp_replace(text, r"\p{Lu}(?<![\p{L}\p{M}\d]\p{Lu})[\p{L}\p{M}]+", " ~s$0 ")
     if values:
         text = F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "_")
         text = F.regexp_replace(text, r"\d[\d_]*", " ~d$0 ")
@@ -64,30 +66,42 @@ def _windows(words: DataFrame, name: str, each, join) -> DataFrame:
 
 
 def _hashes(words: DataFrame) -> DataFrame:
-    return _windows(words, "windows", lambda w: F.xxhash64(w), lambda a, b: F.xxhash64(a, b))
+    """Add ``windows``, and ``named`` with words that start a sentence taken as names, null where that changes nothing."""
+    both = _windows(words, "windows", lambda w: F.xxhash64(F.replace(w, F.lit("~s"), F.lit(""))), lambda a, b: F.xxhash64(a, b))
+    both = _windows(both, "named", lambda w: F.xxhash64(F.when(w.startswith("~s"), "~n").otherwise(w)), lambda a, b: F.xxhash64(a, b))
+    return both.withColumn("named", F.zip_with("windows", "named", lambda a, b: F.when(a != b, b)))
+
+
+def _fillers(texts: DataFrame, place: str, value: str) -> DataFrame:
+    """What stands for each placeholder, and whether it is ``sure`` to be one: a word that starts a sentence counts as a name."""
+    others = [c for c in texts.columns if c != "text"]
+    found = template_words(texts, values=True).select(*others, F.posexplode_outer("words").alias(place, value)).where(F.col(value).startswith("~"))
+    return found.withColumn("sure", ~F.col(value).startswith("~s")).withColumn(value, F.regexp_replace(value, "^~s", "~n"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", coverage: float = 0.8) -> DataFrame:
     """``id_column, item_column, matched_windows, item_windows`` for each item that leaks into a document."""
     items = benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
-    counted = _windows(_hashes(template_words(items)), "plain", lambda w: F.when(w.startswith("~"), 0).otherwise(1), lambda a, b: a + b)
-    placed = counted.select("item", F.posexplode(F.arrays_zip("windows", "plain")).alias("place", "found")).where(F.col("found.plain") >= PLAIN_WORDS)
-    windows = staged(placed.select("item", "place", F.col("found.windows").alias("window")).distinct(), "item-windows")
+    counted = _windows(_hashes(template_words(items)), "plain", lambda w: F.when(w.rlike("^~[^s]"), 0).otherwise(1), lambda a, b: a + b)
+    placed = counted.select("item", F.posexplode(F.arrays_zip("windows", "named", "plain")).alias("place", "found")).where(F.col("found.plain") >= PLAIN_WORDS)
+    forms = placed.select("item", "place", F.explode(F.array("found.windows", "found.named")).alias("window")).where("window IS NOT NULL")
+    windows = staged(forms.distinct(), "item-windows")
     lookup = F.broadcast(windows) if windows.count() <= MAX_BROADCAST_WINDOWS else windows
 
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     # The outer form keeps the optimizer from computing every window twice, to filter empty arrays first.
-    met = _hashes(template_words(texts)).select("doc", F.posexplode_outer("windows").alias("at", "window")).join(lookup, "window")
-    hits = staged(met.select("doc", "item", "place", (F.col("at") - F.col("place")).alias("shift")), "window-hits")
+    met = _hashes(template_words(texts)).select("doc", F.size("windows").alias("n"), F.posexplode_outer(F.concat("windows", "named")).alias("at", "window")).join(lookup, "window")
+    hits = staged(met.select("doc", "item", "place", (F.col("at") % F.col("n") - F.col("place")).alias("shift")), "window-hits")
     totals = windows.groupBy("item").agg(F.countDistinct("place").alias("item_windows"))
 
     def covered(hits: DataFrame) -> DataFrame:
         found = hits.groupBy("doc", "item").agg(F.countDistinct("place").alias("matched_windows"))
         return found.join(totals, "item").where(F.col("matched_windows") >= coverage * F.col("item_windows"))
 
-    fillers = template_words(items, values=True).select("item", F.posexplode("words").alias("place", "value")).where(F.col("value").startswith("~"))
-    several = fillers.groupBy("item", "value").agg(F.countDistinct("place").alias("n")).where("n > 1").select("item", "value")
-    fillers = staged(fillers.join(several, ["item", "value"]).distinct(), "item-fillers")
+    fillers = _fillers(items, "place", "value")
+    # A word that only ever starts sentences need not be a name.
+    several = fillers.groupBy("item", "value").agg(F.countDistinct("place").alias("n"), F.max("sure").alias("sure")).where("n > 1 AND sure").select("item", "value")
+    fillers = staged(fillers.drop("sure").join(several, ["item", "value"]).distinct(), "item-fillers")
     leaks = covered(hits)
     if fillers.head(1):
         leaks = covered(hits.join(_inconsistent(texts, hits, staged(leaks, "candidates"), fillers), ["doc", "item", "shift"], "left_anti"))
@@ -99,6 +113,5 @@ def _inconsistent(texts: DataFrame, hits: DataFrame, candidates: DataFrame, fill
     shifts = hits.join(candidates, ["doc", "item"], "left_semi").select("doc", "item", "shift").distinct()
     wanted = shifts.join(fillers, "item").select("doc", "item", "shift", "value", (F.col("place") + F.col("shift")).alias("at"))
     own = texts.join(candidates.select("doc").distinct(), "doc", "left_semi")
-    own = template_words(own, values=True).select("doc", F.posexplode_outer("words").alias("at", "own"))
-    values = wanted.join(own.where(F.col("own").startswith("~")), ["doc", "at"])
+    values = wanted.join(_fillers(own, "at", "own"), ["doc", "at"])
     return values.groupBy("doc", "item", "shift", "value").agg(F.countDistinct("own").alias("n")).where("n > 1").select("doc", "item", "shift").distinct()

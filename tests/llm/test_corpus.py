@@ -94,6 +94,15 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert [(r.doc_id, r.item_id) for r in template_leaks.find_leaks(_docs(spark, rows), benchmark).orderBy("doc_id").collect()] == [(1, 1), (2, 1)]
 
 
+def test_leaks_with_other_names_that_start_sentences(spark):
+    item = "Tom has 5 apples. Tom gives 2 apples to Anna. How many apples does Tom have?"
+    other = item.replace("Tom", "Lena").replace("Anna", "Karl").replace("5", "9")
+    rows = [(1, other), (2, f"Some words before {other}"), (3, other.replace("Lena gives", "Paul gives")), (4, "How many people live in Rome? Nobody knows.")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = template_leaks.find_leaks(_docs(spark, rows), benchmark).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.matched_windows, r.item_windows) for r in found] == [(1, 12, 12), (2, 12, 12)]
+
+
 def test_fingerprint_and_classes(spark):
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in ("the cat sat", "cat sat down")]
     assert simhash.fingerprint(b"The  CAT sat\ndown") == hashes[0] & hashes[1]
