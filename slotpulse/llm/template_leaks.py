@@ -9,7 +9,8 @@ holds at least 80 % of the item's windows.
 
 Placeholders alone would also match unrelated texts, so fillers must be
 consistent: where an item uses one value several times, the document's copy
-must use one value there as well. Windows with fewer than three plain words are
+must use one value there as well, as far as its windows match in one alignment.
+Windows with fewer than three plain words are
 not used. Everything runs as DataFrame expressions.
 
 Null texts hold nothing. Items of fewer than five words, or without a usable
@@ -109,9 +110,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
 
 def _inconsistent(texts: DataFrame, hits: DataFrame, candidates: DataFrame, fillers: DataFrame) -> DataFrame:
-    """Alignments (``doc, item, shift``) that put different values where the item repeats one."""
-    shifts = hits.join(candidates, ["doc", "item"], "left_semi").select("doc", "item", "shift").distinct()
-    wanted = shifts.join(fillers, "item").select("doc", "item", "shift", "value", (F.col("place") + F.col("shift")).alias("at"))
+    """Alignments (``doc, item, shift``) whose matched windows hold different values where the item repeats one."""
+    matched = hits.join(candidates, ["doc", "item"], "left_semi").select("doc", "item", "shift", F.explode(F.sequence("place", F.col("place") + (WINDOW - 1))).alias("place"))
+    wanted = matched.distinct().join(fillers, ["item", "place"]).select("doc", "item", "shift", "value", (F.col("place") + F.col("shift")).alias("at"))
     own = texts.join(candidates.select("doc").distinct(), "doc", "left_semi")
-    values = wanted.join(_fillers(own, "at", "own"), ["doc", "at"])
+    values = wanted.join(_fillers(own, "at", "own"), ["doc", "at"]).where("left(own, 2) = left(value, 2)")
     return values.groupBy("doc", "item", "shift", "value").agg(F.countDistinct("own").alias("n")).where("n > 1").select("doc", "item", "shift").distinct()

@@ -103,6 +103,13 @@ def test_leaks_with_other_names_that_start_sentences(spark):
     assert [(r.doc_id, r.matched_windows, r.item_windows) for r in found] == [(1, 12, 12), (2, 12, 12)]
 
 
+def test_leaks_with_a_word_more_between_repeated_values(spark):
+    item = "the baker puts 5 kg of flour into the large bowl and later on adds another 5 kg of sugar before the dough rests for one whole night in the cold"
+    rows = [(1, item.replace("and later", "and then later")), (2, item.replace("another 5", "another 6"))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.doc_id for r in template_leaks.find_leaks(_docs(spark, rows), benchmark).collect()] == [1]
+
+
 def test_fingerprint_and_classes(spark):
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in ("the cat sat", "cat sat down")]
     assert simhash.fingerprint(b"The  CAT sat\ndown") == hashes[0] & hashes[1]
