@@ -13,8 +13,11 @@ must use one value there as well, as far as its windows match in one alignment.
 Windows with fewer than three plain words are
 not used. Everything runs as DataFrame expressions.
 
-Null texts hold nothing. Items of fewer than five words, or without a usable
-window, are never reported. Rows that repeat an id count as one document, rows
+Items without a usable window, such as short questions and equations, are found
+where a document holds all their words, numbers and mathematical signs in order;
+each counts as one window.
+
+Null texts hold nothing, and items without words are never reported. Rows that repeat an id count as one document, rows
 with a null id are left out.
 """
 
@@ -28,6 +31,7 @@ from slotpulse.llm.common import staged
 WINDOW = 5
 PLAIN_WORDS = 3
 MAX_BROADCAST_WINDOWS = 200_000
+TOKENS = r"[\p{L}\p{M}]+|\d+(?:[.,]\d+)*|[\p{Sm}*/^%-]"
 UNITS = "kg|g|mg|lb|lbs|oz|km|m|cm|mm|mi|miles?|ft|feet|in|inch(?:es)?|l|ml|litres?|liters?|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|eur|usd|euros?|dollars?|cents?|percent"
 
 
@@ -106,9 +110,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     leaks = covered(hits)
     if fillers.head(1):
         leaks = covered(hits.join(_inconsistent(texts, hits, staged(leaks, "candidates"), fillers), ["doc", "item", "shift"], "left_anti"))
+    short = staged(_tokens(items.join(totals, "item", "left_anti")).select("item", F.size("tokens").alias("length"), F.xxhash64("tokens").alias("window")).where("length > 0"), "short-items")
+    if short.head(1):
+        leaks = leaks.unionByName(_verbatim(texts, short))
     return leaks.select(F.col("doc").alias(id_column), F.col("item").alias(item_column), "matched_windows", "item_windows")
 
 
+def _tokens(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``tokens``: words, numbers and mathematical signs."""
+    return texts.withColumn("tokens", F.regexp_extract_all(F.lower("text"), F.lit(TOKENS), F.lit(0))).drop("text")
+
+
+def _verbatim(texts: DataFrame, short: DataFrame) -> DataFrame:
+    """Documents that hold all tokens of an item in order, by hashes of windows as long as the items."""
+
+    def of_length(n: int) -> Column:
+        starts = F.when(F.size("tokens") >= n, F.sequence(F.lit(1), F.size("tokens") - (n - 1))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice("tokens", i, n)))
+
+    windows = F.concat(*[of_length(r.length) for r in short.select("length").distinct().collect()])
+    lookup = F.broadcast(short) if short.count() <= MAX_BROADCAST_WINDOWS else short
+    found = _tokens(texts).select("doc", F.explode_outer(windows).alias("window")).join(lookup, "window")
+    return found.select("doc", "item", F.lit(1).cast("long").alias("matched_windows"), F.lit(1).cast("long").alias("item_windows")).distinct()
+
+
 def _inconsistent(texts: DataFrame, hits: DataFrame, candidates: DataFrame, fillers: DataFrame) -> DataFrame:
     """Alignments (``doc, item, shift``) whose matched windows hold different values where the item repeats one."""
     matched = hits.join(candidates, ["doc", "item"], "left_semi").select("doc", "item", "shift", F.explode(F.sequence("place", F.col("place") + (WINDOW - 1))).alias("place"))

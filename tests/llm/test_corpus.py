@@ -110,6 +110,13 @@ def test_leaks_with_a_word_more_between_repeated_values(spark):
     assert [r.doc_id for r in template_leaks.find_leaks(_docs(spark, rows), benchmark).collect()] == [1]
 
 
+def test_verbatim_leaks_of_short_items(spark):
+    benchmark = spark.createDataFrame([(1, "Solve 3x + 5 = 20"), (2, "Who wrote Faust?"), (3, "?"), (4, None)], "item_id long, text string")
+    rows = [(1, "Now solve 3x+5 = 20."), (2, "Solve 3x - 5 = 20, or 3x + 5 = 20"), (3, "They asked: who wrote\nFaust? Who wrote Faust?"), (4, "Faust"), (5, None), (6, "")]
+    found = template_leaks.find_leaks(_docs(spark, rows), benchmark).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 1, 1), (3, 2, 1, 1)]
+
+
 def test_fingerprint_and_classes(spark):
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in ("the cat sat", "cat sat down")]
     assert simhash.fingerprint(b"The  CAT sat\ndown") == hashes[0] & hashes[1]
