@@ -202,6 +202,29 @@ def test_licences_by_canonical_text(spark):
     assert found[3] == (None, []) and found[4][0] is None
 
 
+def test_licences_in_usual_variants(spark):
+    folder = os.path.join(os.path.dirname(licence_lookup.__file__), "licences")
+    texts = {}
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            texts[name.removesuffix(".txt")] = file.read()
+    bsd = texts["BSD-3-Clause"].replace("the University nor", "Some Company Inc. nor").replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND").replace("THE REGENTS\nOR", "THE COPYRIGHT OWNER OR").replace("SHALL THE REGENTS", "SHALL THE COPYRIGHT OWNER")
+    assert "REGENTS" not in bsd
+    whole = {
+        "MIT": "MIT License\n\n" + texts["MIT"],
+        "BSD-3-Clause": "BSD 3-Clause License\n\n" + bsd,
+        "BSD-2-Clause": texts["BSD-2-Clause"],
+        "Apache-2.0": texts["Apache-2.0"].split("   APPENDIX:")[0],
+        "GPL-2.0": texts["GPL-2.0"],
+        "LGPL-3.0": texts["LGPL-3.0"],
+    }
+    lines = {"// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: AGPL-3.0-or-later": "AGPL-3.0", "This software is distributed under the terms of the GNU General Public License v3.0.": "GPL-3.0"}
+    rows = [*enumerate(whole.values()), *enumerate((f"words\n{x}\nmore" for x in lines), 100)]
+    found = {r.doc_id: r for r in licence_lookup.scan(_docs(spark, rows), licence_lookup.known_licences(spark)).collect()}
+    assert [found[i].licence for i in range(len(whole))] == list(whole)
+    assert [found[100 + i].notices for i in range(len(lines))] == [[x] for x in lines.values()]
+
+
 def test_operators_take_an_empty_table(spark):
     empty = _docs(spark, [(1, "x")]).where("false")
     ranks = {bytes([n]): n for n in range(256)}
