@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpulse.llm import byte_bpe, chat, discriminant, licence_lookup, quality_rules, simhash, suffix_dedup, template_leaks, toxicity
+from slotpulse.llm import byte_bpe, chat, discriminant, lexical_search, licence_lookup, minhash, quality_rules, simhash, suffix_dedup, template_leaks, toxicity
 from slotpulse.llm.common import read_table, staged
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -86,3 +86,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence that each document is, and those that its lines name."""
     return licence_lookup.scan(read_table(spark, folder, "documents"), licence_lookup.known_licences(spark))
+
+
+def shingle_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates, by the four-word shingles that documents share."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=10)
