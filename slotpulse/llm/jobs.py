@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpulse.llm import byte_bpe, chat, discriminant, lexical_search, licence_lookup, minhash, quality_rules, simhash, suffix_dedup, template_leaks, toxicity
+from slotpulse.llm import byte_bpe, chat, discriminant, lexical_search, licence_lookup, minhash, quality_rules, simhash, source_divergence, suffix_dedup, template_leaks, toxicity
 from slotpulse.llm.common import read_table, staged
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -96,3 +96,8 @@ def shingle_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=10)
+
+
+def source_vocabulary_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabulary of each source differs from the other sources of its language, and in which terms."""
+    return source_divergence.divergence(read_table(spark, folder, "documents"), min_docs=3, top_terms=200)
