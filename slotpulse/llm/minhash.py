@@ -10,8 +10,8 @@
 3. A bucket with n documents yields a star of n - 1 candidates around the
    document that meets most others, not all pairs. Every candidate is compared
    on the full sets. Only where a bucket then still holds several components
-   do further members become centres, until each pair across components of a
-   bucket has been compared. Nothing is capped.
+   do further members become centres, more in each round, until each pair across
+   those components has been compared. Nothing is capped.
 
 Documents with equal sets are told apart first and cost one row.
 """
@@ -103,12 +103,6 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return staged(both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select(F.col("leaf").alias("a"), F.col("centre").alias("b")), "links")
 
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the component that the links found so far give each document."""
-    components = staged(connected_components(links), "components")
-    return members.drop("component").join(components, members.doc == components.node, "left").select(*members.drop("component").columns, F.coalesce("component", "doc").alias("component"))
-
-
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4, percent: int = 80) -> DataFrame:
     """``id_column, n_shingles, component_id, kept`` for each row of ``docs``.
 
@@ -138,7 +132,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     centres = members.groupBy("key").agg(F.min(rank).alias("centre"))
     best = members.join(centres, "key").groupBy("doc").agg(F.first("n").alias("n"), F.min("centre").alias("centre"))
     links = _confirm(star(best), sets, percent)
-    left, several = _labelled(members, links), 1
+    merged = connected_components(links)
+    left = members.join(merged, members.doc == merged.node, "left").select("key", "doc", "meets", "n", F.coalesce("component", "doc").alias("component"))
+    several = 1
     while True:
         mixed = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
         left = staged(left.join(mixed, "key", "left_semi"), "members")
@@ -149,7 +145,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         pairs = star(left.join(centres, "key").where("component <> centre.component")).distinct()
         links = links.unionByName(_confirm(pairs, sets, percent))
         done = centres.select("key", F.col("centre.doc").alias("doc"))
-        left, several = _labelled(left.join(done, ["key", "doc"], "left_anti"), links), several * 2
+        left, several = left.join(done, ["key", "doc"], "left_anti"), several * 64
 
     components = connected_components(links)
     classes = points.join(components, points.doc == components.node, "left").select("digest", F.coalesce("component", "doc").alias("class"))
