@@ -9,9 +9,9 @@
    band with a probability below 1 in 100,000; more similar ones far less.
 3. A bucket with n documents yields a star of n - 1 candidates around the
    document that meets most others, not all pairs. Every candidate is compared
-   on the full sets. Only where a bucket then still holds several components
-   do further members become centres, more in each round, until each pair across
-   those components has been compared. Nothing is capped.
+   on the full sets. Where a bucket then still holds several components, each
+   document outside the centre's component becomes a centre too, so that every
+   pair across components has been compared. Nothing is capped.
 
 Documents with equal sets are told apart first and cost one row.
 """
@@ -133,19 +133,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     best = members.join(centres, "key").groupBy("doc").agg(F.first("n").alias("n"), F.min("centre").alias("centre"))
     links = _confirm(star(best), sets, percent)
     merged = connected_components(links)
-    left = members.join(merged, members.doc == merged.node, "left").select("key", "doc", "meets", "n", F.coalesce("component", "doc").alias("component"))
-    several = 1
-    while True:
-        mixed = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-        left = staged(left.join(mixed, "key", "left_semi"), "members")
-        if left.isEmpty():
-            break
-        share = F.pmod(F.xxhash64("doc"), F.lit(several))
-        centres = staged(left.groupBy("key", share.alias("share")).agg(F.min(F.struct((-F.col("meets")).alias("order"), "doc", "n", "component")).alias("centre")), "centres")
-        pairs = star(left.join(centres, "key").where("component <> centre.component")).distinct()
-        links = links.unionByName(_confirm(pairs, sets, percent))
-        done = centres.select("key", F.col("centre.doc").alias("doc"))
-        left, several = left.join(done, ["key", "doc"], "left_anti"), several * 64
+    labelled = members.join(merged, members.doc == merged.node, "left").select("key", "doc", "meets", "n", F.coalesce("component", "doc").alias("component"))
+    main = F.min(F.struct((-F.col("meets")).alias("order"), "doc", "component"))["component"].alias("main")
+    mixed = labelled.groupBy("key").agg(main, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = staged(labelled.join(mixed.select("key", "main"), "key"), "mixed")
+    outside = mixed.where("component <> main").select("key", F.struct("doc", "n", "component").alias("centre"))
+    apart = mixed.join(outside, "key").where("component <> centre.component AND (component = main OR doc > centre.doc)")
+    links = links.unionByName(_confirm(star(apart).distinct(), sets, percent))
 
     components = connected_components(links)
     classes = points.join(components, points.doc == components.node, "left").select("digest", F.coalesce("component", "doc").alias("class"))
