@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 MESSAGE_SCHEMA = "timestamp STRING, nodeID STRING, payload STRUCT<occupied: STRING>"
 _STRUCT_FIELDS = "timestamp: STRING, nodeID: STRING, payload: STRUCT<occupied: STRING>"
 
+_END_MARK = "end of message"
+
 # Lenient integer text: optional sign, digits with an optional fraction, or a
 # bare fraction. Anything else (exponents, words, inner spaces) is not a flag.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
@@ -50,10 +52,11 @@ def parse_message(text: Column | str) -> Column:
     gives its content, any other JSON value its JSON text.
     """
     col = F.col(text) if isinstance(text, str) else text
-    # The text is read as the first of two array elements, so a second object or stray text gives another number.
+    # The text is read as the first of two array elements, the second being a mark. If anything follows the object
+    # in the text, the mark is not the second element, or there are more.
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    elements = F.from_json(F.concat(F.lit("["), col, F.lit(",{}]")), f"ARRAY<STRUCT<{_STRUCT_FIELDS}>>", options)
-    return F.get(F.transform(F.array(elements), lambda found: F.when(F.size(found) == 2, F.get(found, F.lit(0)))), F.lit(0))
+    elements = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"nodeID":"{_END_MARK}"}}]')), f"ARRAY<STRUCT<{_STRUCT_FIELDS}>>", options)
+    return F.get(F.transform(F.array(elements), lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1)).nodeID == _END_MARK), F.get(found, F.lit(0)))), F.lit(0))
 
 
 def flag_to_int(text: Column | str) -> Column:

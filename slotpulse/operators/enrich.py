@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotpulse.operators.map_versions import PERIOD
 from slotpulse.scratch import MAX_BROADCAST_ROWS, fits_broadcast
 
 
 def zone_rows(zone_map: DataFrame) -> DataFrame:
-    """The map as ``node_id, zone_id`` rows; rows without an id can never match."""
-    return zone_map.select("node_id", "zone_id").where(F.col("node_id").isNotNull())
+    """The map as ``node_id, zone_id`` rows, with their period if it has versions; rows without an id can never match."""
+    return zone_map.select("node_id", "zone_id", *(c for c in PERIOD if c in zone_map.columns)).where(F.col("node_id").isNotNull())
 
 
 def enrich_with_zone(readings: DataFrame, zone_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

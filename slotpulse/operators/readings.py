@@ -30,18 +30,18 @@ def decode_messages(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Output: ``topic, partition, offset, broker_time, value_text, is_object,
     ts_text, node_id, occupied_text``, plus any envelope columns named in
-    ``keep``. ``is_object`` tells whether the text is one JSON object. The
+    ``keep``. ``is_object`` tells whether the value is one JSON object in valid UTF-8. The
     text is parsed once per record in its own projection; the fields are
     lifted from the parsed struct in the next one.
     """
     envelope = [*keep, "topic", "partition", "offset", F.col("timestamp").alias("broker_time")]
-    texts = feed.select(*envelope, value_text("value").alias("value_text"))
+    texts = feed.select(*envelope, value_text("value").alias("value_text"), F.is_valid_utf8(F.col("value").cast("string")).alias("_is_text"))
     carried = [*keep, "topic", "partition", "offset", "broker_time", "value_text"]
     # The parse sits in a one-row generator. Predicates on the decoded fields
     # (quarantine reasons, report filters) cannot be pushed below a generator,
     # so the optimizer never inlines the parse into a filter condition: each
     # message is parsed exactly once, however the result is filtered.
-    parsed = texts.select(*carried, F.explode(F.array(parse_message("value_text"))).alias("_msg"))
+    parsed = texts.select(*carried, F.explode(F.array(parse_message(F.when(F.col("_is_text"), F.col("value_text"))))).alias("_msg"))
     return parsed.select(
         *carried,
         F.col("_msg").isNotNull().alias("is_object"),

@@ -95,8 +95,7 @@ def zone_map_cte(name: str = "zone_map", table: str = "zone_lines", first: str =
 ),
 {name} AS (
     SELECT {first},
-           CASE WHEN f[1] = '' THEN NULL
-                WHEN length(f[1]) >= 2 AND starts_with(f[1], '"') AND ends_with(f[1], '"') THEN f[1][2:-2]
+           CASE WHEN length(f[1]) >= 2 AND starts_with(f[1], '"') AND ends_with(f[1], '"') THEN f[1][2:-2]
                 ELSE f[1] END AS node_id,
            CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN try_cast(f[2] AS INTEGER) END AS zone_id
     FROM {name}_fields

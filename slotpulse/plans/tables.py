@@ -49,6 +49,11 @@ def zone_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_zone_lines(spark, table_path(data_dir, "zone_lines"))
 
 
+def map_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines of edited or added zone-map files, each with the time from which its file has them."""
+    return read_zone_lines(spark, table_path(data_dir, "zone_revisions"))
+
+
 def zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed zone map: ``line_id, node_id, zone_id``."""
     return zone_map_from_lines(zone_lines(spark, data_dir))

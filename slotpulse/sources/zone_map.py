@@ -37,14 +37,14 @@ def zone_map_from_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     Input columns: ``line_id`` and ``line``. Empty lines give no row; every
     other line gives one row ``line_id, node_id, zone_id``. Fields are split at
     commas, a field wholly enclosed in double quotes loses its quotes, the id
-    is kept verbatim (spaces and case), and the zone is an INT only when the
+    is kept verbatim (spaces and case; empty if nothing precedes the comma), and the zone is an INT only when the
     second field is an optional sign and digits that fit 32 bits. Columns named
     in ``keep`` are carried along.
     """
     parsed = F.from_csv(F.col("line"), ZONE_MAP_SCHEMA, {"mode": "PERMISSIVE"})
     return lines.where(F.col("line") != "").select(
         "line_id",
-        parsed.getField("nodeID").alias("node_id"),
+        F.coalesce(parsed.getField("nodeID"), F.lit("")).alias("node_id"),
         parsed.getField("zoneID").alias("zone_id"),
         *keep,
     )

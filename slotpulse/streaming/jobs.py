@@ -36,6 +36,7 @@ from slotpulse.functions.clock import minute_tick
 from slotpulse.functions.numbers import checked_int
 from slotpulse.operators import rollups
 from slotpulse.operators.enrich import zone_rows
+from slotpulse.operators.map_versions import PERIOD, valid_at
 from slotpulse.operators.readings import decode_readings
 from slotpulse.operators.records import (
     carpark_event_records,
@@ -96,9 +97,15 @@ def refresh_while_active(query: StreamingQuery, spark: SparkSession, view: str,
 
 
 def zone_occupancy_frame(feed: DataFrame, zone_map: DataFrame, clock: str = "wall") -> DataFrame:
-    """Zone occupancy records per batch time (update mode)."""
+    """Zone occupancy records per batch time (update mode).
+
+    A map with versions (see :mod:`slotpulse.operators.map_versions`) zones
+    every reading by the version of its processing time.
+    """
     readings = stamp_processing_time(decode_readings(feed), clock)
     joined = readings.join(zone_map, "node_id", "inner")
+    if set(PERIOD) <= set(zone_map.columns):
+        joined = joined.where(valid_at("processing_time"))
     sums = (
         joined.withWatermark("processing_time", BATCH_TIME_DELAY)
         .groupBy("zone_id", "processing_time")

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("feed_live", "feed_fast2", "feed_fast3", "feed_parks", "park_lines", "zone_lines")
+TABLES = ("feed_live", "feed_fast2", "feed_fast3", "feed_parks", "park_lines", "zone_lines", "zone_revisions")
 
 
 def data_root() -> str:

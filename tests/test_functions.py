@@ -6,6 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from slotpulse.operators.readings import decode_messages
+from slotpulse.sources.feeds import ENVELOPE_SCHEMA
+from slotpulse.sources.zone_map import zone_map_from_lines
 from slotpulse.functions import flag_to_int, minute_tick, parse_message, text_to_event_time
 from slotpulse.functions.wire import keyed_json
 from slotpulse.functions.numbers import checked_int
@@ -82,6 +85,8 @@ def test_parse_message_shapes(spark):
         ('{"timestamp":"t","nodeID":"g","payload":{"occupied"', (None, None, None)),
         ('{"timestamp":"t","nodeID":"h","payload":{"occupied":"0"},"mag":{"x":1', (None, None, None)),
         ('[{"timestamp":"t","nodeID":"i"}]', (None, None, None)),
+        ('{"nodeID":"i"},{"nodeID":"j"}]', (None, None, None)),
+        ('{"nodeID":"i"},{}]', (None, None, None)),
         ('{"data":{"timestamp":"t","nodeID":"j"}}', (None, None, None)),
         ("KEEPALIVE gw-0001 uptime=1", (None, None, None)),
         ("", (None, None, None)),
@@ -140,3 +145,11 @@ def test_broker_time_range_matches_tick_range(spark):
         in_ticks = dt.datetime(2026, 3, 2, 7, 0) <= r.tick < dt.datetime(2026, 3, 2, 8, 0, 30)
         in_broker = lo.replace(tzinfo=None) <= r.ts < hi.replace(tzinfo=None)
         assert in_ticks == in_broker, r
+
+
+def test_messages_with_invalid_bytes_and_map_lines_without_an_id(spark):
+    record = (None, b'{"nodeID":"\xff","payload":{"occupied":"1"}}', "t", 0, 0, None, 1)  # deliberately corrupted for the test
+    row = decode_messages(spark.createDataFrame([record], ENVELOPE_SCHEMA)).first()
+    assert (row.is_object, row.node_id, row.occupied_text) == (False, None, None)
+    lines = spark.createDataFrame([(1, ",5"), (2, '"",4'), (3, "")], "line_id long, line string")
+    assert sorted(map(tuple, zone_map_from_lines(lines).collect())) == [(1, "", 5), (2, "", 4)]

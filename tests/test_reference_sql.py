@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from slotpulse.plans import decoding, occupancy, parks, published, reports, streams
+from slotpulse.plans import decoding, map_history, occupancy, parks, published, reports, streams
 from tests.support import data_root, diff_summary, duckdb_rows, norm_rows, spark_rows
 
 CASES = {
@@ -35,6 +35,8 @@ CASES = {
     "event_total_strict_cutoff": (published.event_total_strict_cutoff, published.FAST2_STRICT_RECORDS_SQL),
     "pending_event_totals": (published.pending_event_totals, published.FAST2_PENDING_SQL),
     "late_reading_audit": (published.late_reading_audit, published.FAST2_LATE_READINGS_SQL),
+    "zone_map_refresh_midstream_lines": (streams.zone_map_refresh_midstream_lines, streams.ZONE_RECORDS_BY_MAP_VERSION_SQL),
+    "zone_map_history": (map_history.zone_map_history, map_history.ZONE_MAP_PERIODS_SQL),
     "stream_source": (streams.stream_source, streams.LIVE_FEED_RECORDS_SQL),
     "keyed_record_sink": (streams.keyed_record_sink, streams.FAST2_SINK_RECORDS_SQL),
     "bad_message_quarantine": (reports.bad_message_quarantine, reports.QUARANTINED_RECORDS_SQL),
