@@ -1,13 +1,11 @@
 """How the vocabulary of each source differs from that of other sources in its language.
 
-Every document becomes an exact sparse vector of term counts (CountVectorizer,
-without a limit on the vocabulary), and the vectors of a group, that is one
-source in one language, are summed. With smoothed frequencies ``p`` and ``q``
-in parts of 1,000,000,000, a term diverges by ``(p - q)^2 / q``, rounded down.
-
-A count vectoriser keeps its vocabulary on the driver and on every executor. So
-terms are dealt by hash to as many vectorisers as it takes for each to see at
-most about ``PART_TERMS`` different ones, which leaves the result as it is.
+Every document becomes an exact sparse vector of term counts. A task sums the
+vectors of each group, that is one source in one language, and counts the
+documents that hold each term; Spark adds up the tasks' sums. The vocabulary has
+no limit, so it is a table: no task and no driver holds all of it. With smoothed
+frequencies ``p`` and ``q`` in parts of 1,000,000,000, a term diverges by
+``(p - q)^2 / q``, rounded down.
 
 Pairs of groups are evaluated sparsely: a term counts against the value that a
 pair has for terms found in neither group, and only where one of them has it.
@@ -15,68 +13,63 @@ pair has for terms found in neither group, and only where one of them has it.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotpulse.llm.common import staged
+from slotpulse.llm.common import slices, staged, utf8
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATORS = bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
+LETTERS = bytes.maketrans(SEPARATORS + b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b" " * len(SEPARATORS) + b"abcdefghijklmnopqrstuvwxyz")
 SCALE = 1_000_000_000
-PART_TERMS = 2_000_000
+CHUNK_BYTES = 4 << 20
+HELD_TERMS = 400_000  # sums that a task holds before it passes them on
 BLOCK_SUMS = 250_000  # sums of one block of terms, about
-MARK = "\x00"  # between language and term, and in no term
 
 
-def _terms(text: str) -> Column:
-    """The terms of a text, each after its language and a mark."""
-    plain = F.octet_length(text) == F.length(text)
-    lowered = F.when(plain, F.lower(text)).otherwise(F.translate(F.col(text), UPPER, UPPER.lower()))
-    return F.transform(F.filter(F.split(lowered, SEPARATORS), lambda x: x != ""), lambda x: F.concat("lang", F.lit(MARK), x))
+def _vector_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the count vectors of each group, and the documents behind each sum."""
+    counts: dict[tuple, Counter] = defaultdict(Counter)
+    holders: dict[tuple, Counter] = defaultdict(Counter)
 
+    def sums() -> Iterator[pa.RecordBatch]:
+        for (lang, source), count in counts.items():
+            held = holders[lang, source]
+            terms = pa.array(list(count), pa.binary()).cast(pa.string())
+            columns = [pa.array([v] * len(count), pa.string()) for v in (lang, source)]
+            numbers = [pa.array(list(count.values()), pa.int64()), pa.array([held[t] for t in count], pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, terms, *numbers], ["lang", "source", "term", "count", "docs"])
+        counts.clear()
+        holders.clear()
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the sparse vectors of each source in a batch, one row for each term that occurs."""
     for batch in batches:
-        sources = batch.column("source").dictionary_encode()
-        vectors = batch.column("counts")
-        lists = vectors.field("indices")
-        sizes = np.diff(lists.offsets.to_numpy())
-        terms, counts = lists.flatten().to_numpy(), vectors.field("values").flatten().to_numpy()
-        owners = np.repeat(sources.indices.to_numpy(), sizes).astype(np.int64)
-        keys, places = np.unique(owners << 32 | terms, return_inverse=True)
-        sums = np.bincount(places, counts, len(keys)).astype(np.int64)  # exact, as doubles hold whole numbers up to 2^53
-        yield pa.RecordBatch.from_arrays([sources.dictionary.take(pa.array(keys >> 32)), pa.array((keys & 0xFFFFFFFF).astype(np.int32)), pa.array(sums)], ["source", "index", "count"])
+        for part in slices([batch], "text", CHUNK_BYTES):
+            for text, *group in zip(part.column("text"), part.column("lang").to_pylist(), part.column("source").to_pylist()):
+                terms = text.as_py().translate(LETTERS).split()
+                counts[tuple(group)].update(terms)
+                holders[tuple(group)].update(set(terms))
+            if sum(map(len, counts.values())) > HELD_TERMS:
+                yield from sums()
+    yield from sums()
 
 
 def group_sums(docs: DataFrame, min_docs: int) -> DataFrame:
-    """``lang, source, term, count`` for each term that occurs in a group and in ``min_docs`` documents of its language."""
-    spark = docs.sparkSession
-    held = staged(docs.select("source", _terms("text").alias("terms")), "terms")
-    different = held.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    parts = different // PART_TERMS + 1
-    sums = None
-    for part in range(parts):
-        own = F.filter("terms", lambda x: F.pmod(F.xxhash64(x), F.lit(parts)) == part) if parts > 1 else F.col("terms")
-        chosen = held.select("source", own.alias("terms"))
-        model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_docs, vocabSize=2**31 - 1).fit(chosen)
-        names = pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int32()), "name": pa.array(model.vocabulary, pa.string())})
-        vectors = model.transform(chosen).select("source", "counts")
-        found = vectors.mapInArrow(_summed, "source string, index int, count long").groupBy("source", "index").agg(F.sum("count").alias("count"))
-        found = found.join(spark.createDataFrame(names), "index").withColumn("term", F.substring_index("name", MARK, -1))
-        found = found.select(F.expr("left(name, length(name) - length(term) - 1)").alias("lang"), "source", "term", "count")
-        sums = found if sums is None else sums.unionByName(found)
-    return staged(sums, "sums")
+    """``lang, source, term, count, lang_count`` for each term that occurs in a group and in ``min_docs`` documents of its language."""
+    texts = docs.select("lang", "source", utf8("text").alias("text"))
+    sums = texts.mapInArrow(_vector_sums, "lang string, source string, term string, count long, docs long")
+    sums = staged(sums.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")), "vectors")
+    kept = sums.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("docs").alias("held")).where(F.col("held") >= min_docs)
+    return staged(sums.join(kept, ["lang", "term"]).select("lang", "source", "term", "count", "lang_count"), "sums")
 
 
 def _frequency(count: str, total: str, terms: str) -> Column:
-    """A smoothed frequency, in whole numbers of any size."""
-    return F.expr(f"1 + ({SCALE}BD * CAST({count} + 1 AS DECIMAL(20, 0))) div CAST({total} + {terms} AS DECIMAL(20, 0))")
+    """A smoothed frequency; counts whose product would not fit 64 bits take decimals."""
+    large = f"({SCALE}BD * CAST({count} + 1 AS DECIMAL(20, 0))) div CAST({total} + {terms} AS DECIMAL(20, 0))"
+    return F.expr(f"1 + CASE WHEN {count} < 9000000000 THEN {SCALE}L * ({count} + 1) div ({total} + {terms}) ELSE {large} END")
 
 
 def _divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -91,9 +84,11 @@ def _pair_shares(absent: dict[str, tuple[list[str], np.ndarray]]):
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         sources, without = absent[key[0].as_py()]
-        group = np.searchsorted(np.array([s.encode() for s in sources], object), np.array([s.encode() for s in table.column("source").to_pylist()], object))
+        own_sources = table.column("source").combine_chunks().dictionary_encode()
+        places = {name: n for n, name in enumerate(sources)}
+        group = np.array([places[name] for name in own_sources.dictionary.to_pylist()])[own_sources.indices.to_numpy()]
         p = table.column("p").to_numpy()
-        term = np.unique(table.column("term").to_numpy(), return_inverse=True)[1]
+        term = table.column("term").combine_chunks().dictionary_encode().indices.to_numpy()
         base = _divergence(without[:, None], without[None, :])
         total = np.zeros_like(base)
         order = np.argsort(term, kind="stable")
@@ -126,15 +121,15 @@ def divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> Data
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
     sums = group_sums(docs, min_docs)
-    totals = sums.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
-    langs = totals.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
+    terms = sums.groupBy("lang", "term").agg(F.first("lang_count").alias("lang_count"))
+    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
     groups = docs.select("lang", "source").distinct().join(sums.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left")
     groups = groups.join(langs, "lang", "left").fillna(0, ["total", "terms", "lang_total"])
     groups = staged(groups.withColumn("absent", F.when(F.col("terms") > 0, _frequency("0L", "total", "terms"))), "groups")
 
-    used = sums.join(groups, ["lang", "source"]).select("lang", "source", "term", "count", "terms", "lang_total", _frequency("count", "total", "terms").alias("p"))
+    used = sums.join(groups, ["lang", "source"]).select("lang", "source", "term", "lang_count", "terms", "lang_total", _frequency("count", "total", "terms").alias("p"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    common = used.join(totals, ["lang", "term"]).withColumn("q", _frequency("lang_count", "lang_total", "terms")).where("p > q")
+    common = used.withColumn("q", _frequency("lang_count", "lang_total", "terms")).where("p > q")
     terms = common.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value"))
     terms = terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
 

@@ -57,8 +57,7 @@ def test_values_match_those_written_out(spark):
     assert _found(spark, _rows(), top_terms=2) == _brute_force(_rows(), top=2)
 
 
-def test_several_vectorisers_and_blocks_give_the_same(spark, monkeypatch):
-    monkeypatch.setattr(source_divergence, "PART_TERMS", 20)
+def test_small_blocks_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(source_divergence, "BLOCK_SUMS", 50)
     assert _found(spark, _rows()) == _brute_force(_rows())
 
