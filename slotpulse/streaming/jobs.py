@@ -23,6 +23,7 @@ encoding are the same functions the batch jobs use.
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 import uuid
@@ -46,6 +47,8 @@ from slotpulse.operators.records import (
 )
 from slotpulse.streaming.sinks import BatchFolderWriter, FolderSink, KafkaSink
 
+LOG = logging.getLogger(__name__)
+
 LIVE_TRIGGER = "1 minute"
 BATCH_TIME_DELAY = "10 milliseconds"
 TICK_TOTAL_DELAY = "5 seconds"
@@ -73,8 +76,8 @@ def stamp_processing_time(readings: DataFrame, clock: str = "wall") -> DataFrame
     raise ValueError(f"clock must be 'wall' or 'broker', not {clock!r}")
 
 
-def static_zone_map(zone_map: DataFrame) -> tuple[DataFrame, str]:
-    """The zone map as the static side of a stream-static join, and the view that holds it.
+def refreshable(zone_map: DataFrame) -> tuple[DataFrame, str]:
+    """A zone map as the static side of a stream-static join, and the view that holds it.
 
     A plan keeps the files and lengths it first listed. Refreshing the view
     makes the next micro-batch list them again, so longer, changed and added
@@ -82,15 +85,18 @@ def static_zone_map(zone_map: DataFrame) -> tuple[DataFrame, str]:
     """
     view = f"zone_map_{uuid.uuid4().hex}"
     zone_map.createOrReplaceTempView(view)
-    return zone_rows(zone_map.sparkSession.table(view)), view
+    return zone_map.sparkSession.table(view), view
 
 
 def refresh_while_active(query: StreamingQuery, spark: SparkSession, view: str, seconds: float) -> None:
-    """Refresh a view in the background until the query ends."""
+    """Refresh a view in the background until the query ends; a refresh that fails is logged and tried again."""
 
     def run() -> None:
         while query.isActive:
-            spark.catalog.refreshTable(view)
+            try:
+                spark.catalog.refreshTable(view)
+            except Exception:  # whatever the storage raises, the next listing may work
+                LOG.warning("the zone map could not be listed again; retrying in %s s", seconds, exc_info=True)
             time.sleep(seconds)
 
     threading.Thread(target=run, name=f"refresh-{view}", daemon=True).start()
@@ -192,8 +198,8 @@ class JobSpec:
 
 
 def zone_occupancy_job(feed: DataFrame, zone_map: DataFrame, clock: str = "wall") -> JobSpec:
-    rows, view = static_zone_map(zone_map)
-    return JobSpec("zone_occupancy_job", zone_occupancy_frame(feed, rows, clock), "update", refreshed_view=view)
+    rows, view = refreshable(zone_map)
+    return JobSpec("zone_occupancy_job", zone_occupancy_frame(feed, zone_rows(rows), clock), "update", refreshed_view=view)
 
 
 def display_message_job(feed: DataFrame, clock: str = "wall", board_id: str = rollups.DEFAULT_BOARD_ID) -> JobSpec:
@@ -205,7 +211,8 @@ def carpark_tick_total_job(feed: DataFrame, clock: str = "wall", carpark_id: int
 
 
 def multi_carpark_total_job(feed: DataFrame, zone_map: DataFrame, clock: str = "wall") -> JobSpec:
-    return JobSpec("multi_carpark_total_job", multi_carpark_total_frame(feed, zone_map, clock), "append")
+    rows, view = refreshable(zone_map)
+    return JobSpec("multi_carpark_total_job", multi_carpark_total_frame(feed, rows, clock), "append", refreshed_view=view)
 
 
 def carpark_event_total_job(
