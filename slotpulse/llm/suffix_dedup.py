@@ -42,7 +42,7 @@ SHALLOW = 16  # depth of the multikey quicksort, two 8-byte characters
 MAX_WINDOWS = 255  # of one segment
 LEVEL = 6  # of compression
 CHUNK_BYTES = 6 << 20  # text handled at once by a map task
-BLOCK_BYTES = 1 << 20  # text hashed at once, as this takes many times its memory
+BLOCK_BYTES = 1 << 18  # text hashed at once, as this takes many times its memory
 BUCKET_BYTES = 12 << 20  # text whose segments one sorting task gets, about
 SORTED_SEGMENTS = 30_000  # sorted at once, about
 SEGMENT = np.dtype([("anchor", "<u4"), ("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("windows", "u1"), ("place", "u1")])
@@ -148,6 +148,16 @@ def _sides(body: memoryview, table: np.ndarray, length: int) -> list[np.ndarray]
     return hashes
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order = np.argsort(values)
+    same = values[order[1:]] == values[order[:-1]]
+    found = np.zeros(len(values), bool)
+    found[order[1:]] = same
+    found[order[:-1]] |= same
+    return found
+
+
 def _in_two(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether two documents have the key, for each key."""
     order = np.argsort(keys)
@@ -195,10 +205,17 @@ def _deal(buckets: int, length: int):
         table["place"] = place
         table["key"] = np.array([p[1] for p in pieces], np.int32)[text]
         table["start"] = start - bounds[text] + np.array([p[2] for p in pieces], np.int64)[text]
-        parts = [joined[a:b] for a, b in zip(start.tolist(), (start + windows + length - 1).tolist())]
-        # Pieces come by ascending id, so the first holder of a segment has the smallest.
+        end = start + windows + length - 1
+
+        def parts(rows: np.ndarray) -> list[bytes]:
+            return [joined[a:b] for a, b in zip(start[rows].tolist(), end[rows].tolist())]
+
+        # Equal segments have equal anchors. Pieces come by ascending id, so the first holder of a segment has the smallest.
+        again = np.flatnonzero(_repeated(anchors))
         holder: dict[bytes, int] = {}
-        first = np.fromiter(map(holder.setdefault, parts, table["doc"].tolist()), np.int64, len(parts))
+        first = table["doc"].copy()
+        first[again] = np.fromiter(map(holder.setdefault, parts(again), first[again].tolist()), np.int64, len(again))
+        del holder
         settled = first < table["doc"]
         bucket = (anchors >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) % np.uint64(2**61 - 1) % np.uint64(buckets)
         blobs, to = [], []
@@ -210,7 +227,7 @@ def _deal(buckets: int, length: int):
         sent = {int(k): left[rows] for k, rows in _runs(bucket[left], np.argsort(bucket[left], kind="stable"))}
         for k in sorted({*done, *sent}):
             rows = sent.get(k, left[:0])
-            body = b"".join([parts[i] for i in rows.tolist()])
+            body = b"".join(parts(rows))
             over = done.get(k, spans[:0])
             blobs.append(pack(struct.pack("<III", len(rows), len(over), len(body)) + _pack(table[rows]) + _pack(over) + body))
             to.append(k)
