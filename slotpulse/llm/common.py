@@ -1,7 +1,8 @@
-"""Reading tables, staging intermediate ones, and walking Arrow text batches."""
+"""Reading tables, staging intermediate ones, and walking Arrow text batches in bounded memory."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -50,3 +51,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
             total += size
         if batch.num_rows > start:
             yield batch.slice(start)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps Python workers for later tasks. One that has held much would
+    otherwise count with its largest size while it waits beside the next ones.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

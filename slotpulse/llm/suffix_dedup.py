@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotpulse.llm.common import slices, utf8
+from slotpulse.llm.common import release_memory, slices, utf8
 
 ANCHOR = 12  # bytes hashed at each position
 SHALLOW = 16  # depth of the multikey quicksort, two 8-byte characters
@@ -44,7 +44,7 @@ LEVEL = 6  # of compression
 CHUNK_BYTES = 6 << 20  # text handled at once by a map task
 BLOCK_BYTES = 1 << 18  # text hashed at once, as this takes many times its memory
 BUCKET_BYTES = 12 << 20  # text whose segments one sorting task gets, about
-SORTED_SEGMENTS = 30_000  # sorted at once, about
+SORTED_SEGMENTS = 10_000  # sorted at once, about
 SEGMENT = np.dtype([("anchor", "<u4"), ("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("windows", "u1"), ("place", "u1")])
 NO_PLACE = 255  # of a segment whose anchor occurs more than once
 
@@ -194,6 +194,8 @@ def _deal(buckets: int, length: int):
                     held, size = [], 0
         if held:
             yield from chunk(sorted(held, key=itemgetter(0)), pack)
+        held = batch = piece = None
+        release_memory()
 
     def chunk(pieces, pack) -> Iterator[pa.RecordBatch]:
         joined = b"".join(p[3] for p in pieces) + bytes(32)
@@ -331,6 +333,7 @@ def _covered(length: int):
                     yield spans(done, done["start"].astype(np.int64), done["start"].astype(np.int64) + done["windows"] + length - 1)
         if tables:
             yield from shared(unpack, blobs, tables, sides)
+        release_memory()
 
     def shared(unpack, blobs, tables, sides) -> Iterator[pa.RecordBatch]:
         counts = [len(t) for t in tables]
