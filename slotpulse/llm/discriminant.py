@@ -57,14 +57,15 @@ def fit(labelled: DataFrame, label_column: str, shrinkage: float = 0.1, floor: f
 
     ``shrinkage`` scales the correlations down; each variance is at least
     ``floor`` times the pooled one. Clean texts vary so little in most rates
-    that, without it, a few repeated lines would count as junk.
+    that, without it, a few repeated lines would count as junk. Without rows of
+    both labels there is nothing to tell apart, and no class is returned.
     """
     names = list(STATISTICS)
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
     sums = [F.sum(n) for n in names] + [F.sum(F.col(names[i]) * F.col(names[j])) for i, j in pairs]
     rows = labelled.where(F.col(label_column).isin(0, 1)).groupBy(label_column).agg(F.count("*"), *sums).collect()
     if len(rows) < 2:
-        raise ValueError("both classes need labelled rows")
+        return {}
     total = sum(r[1] for r in rows)
     moments = {}
     for label, count, *values in rows:
@@ -83,7 +84,9 @@ def fit(labelled: DataFrame, label_column: str, shrinkage: float = 0.1, floor: f
 
 
 def score(classes: dict[int, Gaussian]) -> Column:
-    """The probability of label 1, from the statistics' columns."""
+    """The probability of label 1, from the statistics' columns; 0.5 without classes."""
+    if not classes:
+        return F.lit(0.5)
     x = [F.col(n) for n in STATISTICS]
     difference = classes[1].log_density(x) - classes[0].log_density(x)
     return 1 / (1 + F.exp(-F.greatest(F.least(difference, F.lit(500.0)), F.lit(-500.0))))

@@ -55,7 +55,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of each toxicity category, in the order of the chain.
 
     The labels know one kind of toxicity. The chain first tells toxic texts of
-    the main language, then those of others, and last any toxic text.
+    the main language, then those of others, and last any toxic text. Without
+    labels, no document counts as toxic.
     """
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("labelled"), "toxic")
@@ -65,7 +66,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
     categories = ["toxic_english", "toxic_other", "toxic_any"]
     chain = toxicity.train(labelled, categories)
-    return toxicity.predict(docs, chain, categories).withColumn("toxic", F.col("toxic_any") >= 0.5)
+    return toxicity.predict(docs, chain, categories).withColumn("toxic", F.col("toxic_any") > 0.5)
 
 
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:

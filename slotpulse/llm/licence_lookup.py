@@ -64,9 +64,14 @@ SPELLINGS = {
 }
 
 
+# A line that names a holder, with a sign, a year or just a capitalised name. Sentences of a licence go on in
+# small letters where a line happens to start with "copyright".
+COPYRIGHT_LINE = r"(?m)^[\s#*/;-]*(?i:copyright)[ \t]+(?:(?i:\(c\))|©|<|\[|\d|(?!(?:Holder|Notice|Law|Owner|License)s?\b)\p{Lu}\p{Ll}).*$"
+
+
 def _canonical_lines(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by ``lines``, each in canonical form; lines with nothing left go."""
-    plain = F.regexp_replace(F.lower("text"), r"(?m)^[\s#*/;-]*copyright[ \t]+(?:\(c\)|©|<|\[|\d).*$", "")
+    plain = F.lower(F.regexp_replace("text", COPYRIGHT_LINE, ""))
     plain = F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}\n]+", " ")
     one = texts.withColumn("text", plain)
     spelled = F.col("text")
@@ -80,7 +85,7 @@ def _canonical_lines(texts: DataFrame) -> DataFrame:
 def _whole(lines: DataFrame) -> DataFrame:
     """Add ``whole``, the lines as one text, in which the holder that a licence forbids to advertise with has no name."""
     joined = lines.withColumn("whole", F.array_join("lines", " "))
-    unnamed = F.regexp_replace("whole", r"neither the names? of .{1,200}? nor the names of (?:its|their|any) contributors", "neither the name of the copyright holder nor the names of its contributors")
+    unnamed = F.regexp_replace("whole", r"neither the names? of .+? nor the names of (?:its|their|any) contributors", "neither the name of the copyright holder nor the names of its contributors")
     return joined.withColumn("whole", F.when(F.contains("whole", F.lit("neither the name")), unnamed).otherwise(F.col("whole")))
 
 

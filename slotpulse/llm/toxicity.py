@@ -38,7 +38,7 @@ class Linear:
     def __init__(self, rows: np.ndarray, words: np.ndarray, earlier: np.ndarray, y: np.ndarray, steps: int = 200):
         count = np.bincount(words, minlength=BUCKETS).astype(float)
         hits = np.bincount(words, y[rows], BUCKETS)
-        expected = count * y.mean()
+        expected = count * (y.mean() if len(y) else 0.0)
         telling = np.where(count >= 3, (hits - expected) ** 2 / np.maximum(expected, 1e-9), 0)
         kept = np.argsort(-telling, kind="stable")[:KEPT_WORDS]
         kept = np.sort(kept[telling[kept] >= LEAST_TELLING])
@@ -71,7 +71,7 @@ def _flat(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def fit_chain(documents: list[np.ndarray], labels: np.ndarray) -> list[Linear]:
     """One model for each column of ``labels``, in their order."""
     rows, words = _flat(documents)
-    fold = np.arange(len(documents)) % FOLDS
+    fold = np.array([zlib.crc32(d.tobytes()) % FOLDS for d in documents], np.int64)  # copies share a fold
     earlier, chain = np.zeros((len(documents), 0)), []
     for y in labels.T.astype(float):
         chain.append(Linear(rows, words, earlier, y))
@@ -89,7 +89,7 @@ def fit_chain(documents: list[np.ndarray], labels: np.ndarray) -> list[Linear]:
 def train(labelled: DataFrame, categories: list[str], text_column: str = "text", max_rows: int = 10_000) -> list[Linear]:
     """A chain over the 0/1 columns ``categories``, from at most ``max_rows`` rows chosen by a hash of the text.
 
-    Rows with a null label are left out. Of each sampled row only hashed words are gathered.
+    Rows with a null label are left out; without any row, every probability is 0.5. Of each sampled row only hashed words are gathered.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

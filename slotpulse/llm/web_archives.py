@@ -162,8 +162,12 @@ def read_warc(spark: SparkSession, folder: str, key_header: str) -> DataFrame:
 
 
 def payload_records(archives: DataFrame, folder: str, key_header: str) -> DataFrame:
-    """Convert ARC files, read the WARC files back, and name what each revisit refers to by its key."""
+    """Convert ARC files, read the WARC files back, and name what each revisit refers to by its key.
+
+    A record that is stored twice gives two rows.
+    """
     convert(archives, folder, key_header)
     records = staged(read_warc(archives.sparkSession, folder, key_header), "warc-records")
-    firsts = records.join(records.select(F.col("refers_to").alias("record_id")).distinct(), "record_id", "left_semi").select(F.col("record_id").alias("refers_to"), F.col("key").alias("first_key"))
+    named = records.join(records.select(F.col("refers_to").alias("record_id")).distinct(), "record_id", "left_semi")
+    firsts = named.groupBy(F.col("record_id").alias("refers_to")).agg(F.max("key").alias("first_key"))
     return records.join(firsts, "refers_to", "left").select("key", "payload_bytes", "payload_digest", "record_type", F.col("first_key").alias("refers_to"))

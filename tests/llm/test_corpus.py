@@ -225,6 +225,41 @@ def test_licences_in_usual_variants(spark):
     assert [found[100 + i].notices for i in range(len(lines))] == [[x] for x in lines.values()]
 
 
+def test_licences_with_unusual_holders(spark):
+    folder = os.path.join(os.path.dirname(licence_lookup.__file__), "licences")
+    texts = {}
+    for name in ("MIT", "BSD-3-Clause"):
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as file:
+            texts[name] = file.read()
+    mit = texts["MIT"].replace("Copyright (c) <year> <copyright holders>", "Copyright Foo Authors")
+    assert "Foo" in mit
+    bsd = texts["BSD-3-Clause"].replace("the University nor", f"{'Some Long Company Name and ' * 20}Sons nor")
+    found = licence_lookup.scan(_docs(spark, [(1, mit), (2, bsd)]), licence_lookup.known_licences(spark))
+    assert {r.doc_id: r.licence for r in found.collect()} == {1: "MIT", 2: "BSD-3-Clause"}
+
+
+def test_archives_with_repeated_records(spark, workdir):
+    def record(key):
+        block = f"HTTP/1.0 200 OK\r\nX-Key: {key}\r\n\r\nsame".encode()
+        return f"http://a/{key} 192.0.2.1 2026 text/html {len(block)}\n".encode() + block + b"\n"
+
+    block = b"1 0 made-up\nfields\n"
+    archive = f"filedesc://a.arc 0.0.0.0 2026 text/plain {len(block)}\n".encode() + block + b"\n" + record(1) + record(2) + record(2)
+    files = spark.createDataFrame([(archive,)], "content binary")
+    found = web_archives.payload_records(files, f"{workdir}/warc", "X-Key").collect()
+    assert sorted((r.key, r.refers_to or 0) for r in found)[0] == (1, 2)
+    assert sorted(r.key for r in found) == [1, 2, 2]
+
+
+def test_scores_without_labels(spark):
+    docs = _docs(spark, [(1, "some words"), (2, None)])
+    unlabelled = docs.withColumn("label", F.lit(None).cast("int"))
+    measured = discriminant.statistics(unlabelled).select("row.label", *discriminant.STATISTICS)
+    assert [r[0] for r in measured.select(discriminant.score(discriminant.fit(measured, "label"))).collect()] == [0.5, 0.5]
+    found = toxicity.predict(docs, toxicity.train(unlabelled, ["label"]), ["score"]).collect()
+    assert {r.doc_id: r.score for r in found} == {1: 0.5, 2: 0.5}
+
+
 def test_operators_take_an_empty_table(spark):
     empty = _docs(spark, [(1, "x")]).where("false")
     ranks = {bytes([n]): n for n in range(256)}
