@@ -9,7 +9,9 @@ intervals, so it lasts minutes however small the feed is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slotpulse.functions.numbers import checked_int
 from slotpulse.operators import lateness
 from slotpulse.plans import published, tables
 from slotpulse.plans.sql_fragments import ms_text
@@ -41,6 +43,20 @@ def event_total_update_stream_records(spark: SparkSession, data_dir: str, trigge
     return run.records.select("batch_time", "key", "value")
 
 
+def pending_event_totals(spark: SparkSession, data_dir: str, trigger_seconds: float = published.FAST2_TRIGGER_SECONDS) -> DataFrame:
+    """The totals that the second replay feed's job still holds when the feed has ended.
+
+    Read from the state of the stopped job, in its checkpoint. Output:
+    ``event_time, slot_occupancy``; readings without a time are never published
+    and form the row with a NULL ``event_time``.
+    """
+    feed = tables.feed(spark, data_dir, tables.FAST2)
+    trigger = f"{trigger_seconds} seconds"
+    run = replay_job(feed, lambda stream: jobs.carpark_event_total_job("pending_event_totals", stream, trigger), trigger_seconds)
+    held = spark.read.format("statestore").load(run.checkpoint)
+    return held.select("key.event_time", checked_int(F.col("value.sum"), "slot occupancy").alias("slot_occupancy"))
+
+
 # Reference SQL (DuckDB, tables registered under their names) for the runs above.
 _STEP = round(published.FAST2_TRIGGER_SECONDS * 1_000_000)
 _GROUPS = published._kept_groups_sql("feed_fast2", published.FAST2_TRIGGER_SECONDS, lateness.SPARK4_LAG)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from slotpulse.plans import replays
+from slotpulse.plans import published, replays
 from slotpulse.sources.feeds import ENVELOPE_SCHEMA, table_path
 from slotpulse.streaming import replay
 from tests.feeds import envelope_frame, envelope_rows
@@ -40,6 +40,12 @@ def test_provisional_records_come_with_every_changed_interval(spark, short_feed)
     assert got and got == want, diff_summary(got, want)
 
 
+def test_held_totals_come_from_the_state_of_the_stopped_job(spark, short_feed):
+    got = norm_rows(spark_rows(replays.pending_event_totals(spark, short_feed)))
+    want = _sql_rows(published.FAST2_PENDING_SQL, short_feed)
+    assert got and got == want, diff_summary(got, want)
+
+
 def test_an_empty_feed_is_one_empty_interval(spark, workdir):
     feed = envelope_frame(spark, envelope_rows([]))
     intervals = replay.interval_feed(feed, workdir, 12.0)
