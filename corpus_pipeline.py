@@ -4,8 +4,8 @@
 ``(spark, docs, folder)``, works on all of ``docs`` and returns what it keeps,
 with the columns of ``docs``; the last one returns tokens. ``run`` writes each
 stage's result as Parquet, and the next stage reads it from there, so a failed
-stage can be repeated alone. A document without an id passes the first stage
-only; near duplicates are told apart by id.
+stage can be repeated alone. A document without an id is judged on its quality
+only, since the later stages compare documents by id.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate class."""
     classes = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    others = classes.where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
