@@ -9,7 +9,8 @@ split is that of
 
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 
-Each distinct piece is merged once and remembered. Null text gives no tokens.
+Short pieces are merged once and remembered. Every token keeps its offset in the
+text, and decoding puts its bytes there. Null text gives no tokens.
 """
 
 from __future__ import annotations
@@ -17,21 +18,24 @@ from __future__ import annotations
 import base64
 import heapq
 import struct
-import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotpulse.llm.common import slices, utf8
+from slotpulse.llm.common import release_memory, slices, utf8
 
-CHUNK_BYTES = 2 << 20
-REMEMBERED = 400_000  # pieces a process remembers at once
+CHUNK_BYTES = 1 << 19  # text split at once, as this takes many times its memory
+REMEMBERED = 100_000  # pieces a process remembers at once
+REMEMBERED_PIECE = 32  # bytes of the longest one remembered
 SHORT_PIECE = 200  # bytes
 NEVER = 1 << 62
+DECODED = "n_tokens long, packed_ids binary, text_bytes binary"
 
 # Classes. A space that the next piece takes along, the last other white space
 # of a run, and the rest of a run differ; so do apostrophes that may open a
@@ -77,12 +81,17 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @cache
 def _classes() -> np.ndarray:
-    """The class of each code point, white space as RUN."""
+    """The class of each code point, white space as RUN.
+
+    Letters and numbers are those of the tokenizer library, so that scripts newer
+    or older than its Unicode tables are split as it would split them.
+    """
     table = np.full(0x110000, OTHER, np.uint8)
-    for n in range(0x110000):
-        category = unicodedata.category(chr(n))[0]
-        if category in "LN":
-            table[n] = LETTER if category == "L" else NUMBER
+    every = np.delete(np.arange(0x110000, dtype="<u4"), slice(0xD800, 0xE000)).tobytes().decode("utf-32-le")
+    single = {bytes([n]): n for n in range(256)}
+    for kind, members in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+        found = bytes(tiktoken.Encoding("members", pat_str=members, mergeable_ranks=single, special_tokens={}).encode_ordinary(every))
+        table[np.frombuffer(found.decode().encode("utf-32-le"), np.uint32)] = kind
     # Unicode's White_Space property
     table[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = RUN
     return table
@@ -131,20 +140,22 @@ def split_points(texts: list[str]) -> tuple[bytes, np.ndarray, np.ndarray, np.nd
 
 
 class Merger(dict):
-    """Token ids of each piece, as little-endian 32-bit integers, merged when first asked for."""
+    """Token ids of each piece, as little-endian 32-bit integers, merged when asked for and remembered if short."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
 
     def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
         if piece in self.ranks:
             ids = [self.ranks[piece]]
         else:
             ids = self.merge(piece) if len(piece) <= SHORT_PIECE else self.merge_long(piece)
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= REMEMBERED_PIECE:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = packed
         return packed
 
     def merge(self, piece: bytes) -> list[int]:
@@ -187,10 +198,22 @@ class Merger(dict):
         return ids
 
 
+class Vocabulary(NamedTuple):
+    """A vocabulary as tasks use it: ``tokens`` end to end by rank, with ``starts`` and ``sizes`` of each."""
+
+    merged: Merger
+    tokens: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
 @cache
-def _merger(ranks) -> Merger:
-    """One merger per process and vocabulary, so that tasks share what is remembered."""
-    return Merger(ranks.value)
+def _vocabulary(ranks) -> Vocabulary:
+    """One for each process and broadcast, so that tasks share what is remembered."""
+    tokens = sorted(ranks.value, key=ranks.value.__getitem__)
+    sizes = np.zeros(ranks.value[tokens[-1]] + 1, np.int32)
+    sizes[[ranks.value[t] for t in tokens]] = [len(t) for t in tokens]
+    return Vocabulary(Merger(ranks.value), np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes, dtype=np.int32) - sizes, sizes)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -199,46 +222,64 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
+    """``id, ids, offsets`` from ``id, text``."""
+    merged, _, _, sizes = _vocabulary(ranks)
+    for batch in slices(batches, "text", CHUNK_BYTES):
+        data, text, starts, stops = split_points([x.as_py().decode("utf-8", "replace") for x in batch.column("text")])
+        packed = [merged[data[a:b]] for a, b in zip(starts.tolist(), stops.tolist())]
+        ids = np.frombuffer(b"".join(packed), "<u4").view(np.int32)
+        counts = np.bincount(text, np.fromiter(map(len, packed), np.int64, len(packed)) // 4, batch.num_rows).astype(np.int64)
+        limits = np.concatenate([[0], np.cumsum(counts)])
+        ends = np.concatenate([[0], np.cumsum(sizes[ids], dtype=np.int64)])
+        offsets = (ends[:-1] - np.repeat(ends[limits[:-1]], counts)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(x)) for x in (ids, offsets)]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], ["id", "ids", "offsets"])
+    release_memory()
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
+    """``id, n_tokens, packed_ids, text_bytes`` from ``id, ids, offsets``."""
+    _, tokens, starts, sizes = _vocabulary(ranks)
+
+    def text(ids: np.ndarray, offsets: np.ndarray) -> bytes:
+        source = np.repeat(starts[ids] - offsets, sizes[ids])
+        source += np.arange(len(source), dtype=np.int32)
+        return tokens[source].tobytes()
+
+    for batch in batches:
+        for low in range(0, batch.num_rows, 500):
+            part = batch.slice(low, 500)
+            ids, offsets = ([x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32) for x in part.column(c)] for c in ("ids", "offsets"))
+            columns = [pa.array(map(len, ids), pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()), pa.array(map(text, ids, offsets), pa.binary())]
+            yield pa.RecordBatch.from_arrays([part.column("id"), *columns], ["id", "n_tokens", "packed_ids", "text_bytes"])
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, str]:
+    source = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
+    return source, source.schema["id"].dataType.simpleString()
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column, ids, offsets`` for each document: its tokens, and the byte of the text each one starts at."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = _merger(shared)
-        lengths = np.zeros(max(shared.value.values()) + 1, np.int32)
-        for token, rank in shared.value.items():
-            lengths[rank] = len(token)
-        for batch in slices(batches, "text", CHUNK_BYTES):
-            data, text, starts, stops = split_points([x.as_py().decode("utf-8", "replace") for x in batch.column("text")])
-            packed = [merged[data[a:b]] for a, b in zip(starts.tolist(), stops.tolist())]
-            ids = np.frombuffer(b"".join(packed), "<u4").view(np.int32)
-            counts = np.bincount(text, np.fromiter(map(len, packed), np.int64, len(packed)) // 4, batch.num_rows).astype(np.int64)
-            limits = np.concatenate([[0], np.cumsum(counts)])
-            ends = np.concatenate([[0], np.cumsum(lengths[ids], dtype=np.int64)])
-            offsets = (ends[:-1] - np.repeat(ends[limits[:-1]], counts)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(x)) for x in (ids, offsets)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], ["id", "ids", "offsets"])
-
-    source = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, ids array<int>, offsets array<int>").withColumnRenamed("id", id_column)
+    source, kind = _texts(docs, id_column, text_column)
+    encoded = source.mapInArrow(lambda batches: _encoded(batches, shared), f"id {kind}, ids array<int>, offsets array<int>")
+    return encoded.withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id") -> DataFrame:
     """``id_column, n_tokens, packed_ids, text_bytes``: each row's ids as little-endian 32-bit integers, and their bytes."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shared.value.items()}
-        for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                ids = [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32) for x in part.column("ids")]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(map(len, ids), pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()), pa.array([b"".join(map(tokens.__getitem__, x.tolist())) for x in ids], pa.binary())],
-                    ["id", "n_tokens", "packed_ids", "text_bytes"],
-                )
-
-    source = encoded.select(F.col(id_column).alias("id"), "ids")
+    source = encoded.select(F.col(id_column).alias("id"), "ids", "offsets")
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, n_tokens long, packed_ids binary, text_bytes binary").withColumnRenamed("id", id_column)
+    decoded = source.mapInArrow(lambda batches: _decoded(batches, shared), f"id {kind}, {DECODED}")
+    return decoded.withColumnRenamed("id", id_column)
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """What ``decode`` returns for what ``encode`` returns, in one pass: half the Python workers, and no ids sent between them."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    source, kind = _texts(docs, id_column, text_column)
+    decoded = source.mapInArrow(lambda batches: _decoded(_encoded(batches, shared), shared), f"id {kind}, {DECODED}")
+    return decoded.withColumnRenamed("id", id_column)

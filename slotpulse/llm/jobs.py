@@ -37,7 +37,7 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
     ``vocabulary`` is a rank file, by default the 50k one in the folder ``TOKENIZER_DIR``.
     """
     ranks = byte_bpe.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(read_table(spark, folder, "documents"), ranks)
     return decoded.select("doc_id", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("text_bytes", 256).alias("decoded_sha256"))
 
 

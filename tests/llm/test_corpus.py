@@ -75,6 +75,8 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     letters = "'strevmldSR  \n\t 　éß1२!?-’字😀a\0"
     rows = [(i, "".join(rng.choice(letters) for _ in range(rng.randint(0, 60)))) for i in range(300)]
     rows += [(900, None), (901, "a" * 3000), (902, " " * 500 + "x"), (903, "<|endoftext|>")]
+    # letters that few Unicode tables know yet, and a text of long unbroken strings
+    rows += [(904, "a\u1c89b \u1c8a1 \U00010d4a\U00010d40x"), (905, " ".join("".join(rng.choice("abcé") for _ in range(4000)) for _ in range(50)))]
     encoded = byte_bpe.encode(_docs(spark, rows), ranks)
     tokens = {r.doc_id: (r.ids, r.offsets) for r in encoded.collect()}
     decoded = {r.doc_id: bytes(r.text_bytes) for r in byte_bpe.decode(encoded, ranks).collect()}
@@ -84,6 +86,19 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
         assert ids == library.encode_ordinary(text or "")
         assert decoded[i] == (text or "").encode()
         assert offsets == np.cumsum([0, *(len(names[n]) for n in ids)])[:-1].tolist()
+    in_one_pass = {r.doc_id: r for r in byte_bpe.encode_and_decode(_docs(spark, rows), ranks).collect()}
+    for i, text in rows:
+        row = in_one_pass[i]
+        assert (row.n_tokens, bytes(row.packed_ids)) == (len(tokens[i][0]), np.array(tokens[i][0], "<u4").tobytes())
+        assert bytes(row.text_bytes) == (text or "").encode()
+
+
+def test_code_points_have_the_classes_of_the_library():
+    every = "".join(chr(n) for n in range(0x110000) if not 0xD800 <= n < 0xE000)
+    ranks = {bytes([n]): n for n in range(256)}
+    for kind, pattern in ((byte_bpe.LETTER, r"\p{L}+"), (byte_bpe.NUMBER, r"\p{N}+"), (byte_bpe.RUN, r"\s+")):
+        library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        assert np.flatnonzero(byte_bpe._classes() == kind).tolist() == sorted(map(ord, library.decode(library.encode_ordinary(every))))
 
 
 def test_leaks_with_other_numbers_and_names(spark):
@@ -267,6 +282,7 @@ def test_operators_take_an_empty_table(spark):
         suffix_dedup.remove_repeated_strings(empty),
         quality_rules.ledger(empty),
         byte_bpe.decode(byte_bpe.encode(empty, ranks), ranks),
+        byte_bpe.encode_and_decode(empty, ranks),
         simhash.near_duplicates(empty),
         template_leaks.find_leaks(empty, empty.withColumnRenamed("doc_id", "item_id")),
         licence_lookup.scan(empty, licence_lookup.known_licences(spark)),
