@@ -53,7 +53,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids as little-endian 32-bit integers, with a digest of what they decode to."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(docs, ranks)
     return decoded.select("doc_id", "n_tokens", "packed_ids", F.sha2("text_bytes", 256).alias("text_sha256"))
 
 
