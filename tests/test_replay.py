@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +53,17 @@ def test_an_empty_feed_is_one_empty_interval(spark, workdir):
     feed = envelope_frame(spark, envelope_rows([]))
     intervals = replay.interval_feed(feed, workdir, 12.0)
     assert (intervals.first, intervals.last) == (0, 1)
+
+
+def test_each_stretch_is_written_by_one_task_in_order(spark, workdir, monkeypatch):
+    monkeypatch.setattr(replay, "INTERVALS_PER_STRETCH", 4)
+    start = dt.datetime(2024, 1, 1, 10, 0, 0)
+    feed = envelope_frame(spark, envelope_rows([(None, start + dt.timedelta(seconds=12 * n)) for n in (0, 3, 8)]))
+    intervals = replay.interval_feed(feed, f"{workdir}/feed", 12.0, stops=(0.5,))
+    intervals.write(feed)
+    found = []
+    for stretch in intervals.stretches():
+        files = sorted(Path(f"{workdir}/feed/stretch={stretch}").glob("interval=*/*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+        assert len({file.name.split("-")[1] for file in files}) == 1
+        found.append([int(file.parent.name.removeprefix("interval=")) - intervals.first for file in files])
+    assert found == [[0, 1, 2, 3], [4], [5, 6, 7], [8, 9]]
