@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from slotpulse.plans import published, replays
 from slotpulse.sources.feeds import ENVELOPE_SCHEMA, table_path
 from slotpulse.streaming import replay
-from tests.feeds import envelope_frame, envelope_rows
+from tests.feeds import envelope_frame, envelope_rows, message
 from tests.support import data_dir, diff_summary, duckdb_rows, norm_rows, spark_rows
 
 
@@ -55,6 +56,17 @@ def test_an_empty_feed_is_one_empty_interval(spark, workdir):
     assert (intervals.first, intervals.last) == (0, 1)
 
 
+def test_one_interval_is_read_by_several_tasks(spark, workdir):
+    rng = random.Random(4)
+    texts = [message("2024-01-01 10:00:05", f"{rng.getrandbits(128):032x}", i % 2) for i in range(20_000)]  # made-up readings
+    rows = envelope_rows(texts, start=dt.datetime(2024, 1, 1, 10, 0, 1), step_ms=0)
+    intervals = replay.interval_feed(envelope_frame(spark, rows), f"{workdir}/feed", 12.0)
+    intervals.write(envelope_frame(spark, rows))
+    files = replay.replay_session(spark).read.parquet(f"{workdir}/feed/stretch=0/interval={intervals.first}")
+    per_task = [r["count"] for r in files.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == len(texts) + 1 and max(per_task) < len(texts) / 2
+
+
 def test_each_stretch_is_written_by_one_task_in_order(spark, workdir, monkeypatch):
     monkeypatch.setattr(replay, "INTERVALS_PER_STRETCH", 4)
     start = dt.datetime(2024, 1, 1, 10, 0, 0)
