@@ -9,9 +9,13 @@
    band with a probability below 1 in 100,000; more similar ones far less.
 3. A bucket with n documents yields a star of n - 1 candidates around the
    document that meets most others, not all pairs. Every candidate is compared
-   on the full sets. Where a bucket then still holds several components, each
-   document outside the centre's component becomes a centre too, so that every
-   pair across components has been compared. Nothing is capped.
+   on the full sets.
+4. Documents of buckets that then still hold several components meet again by
+   their rarest shingles. Two sets that are similar enough have a first common
+   shingle early in any order, so documents whose own shingles come before it
+   need no comparison. What is left is compared with the centre of each such
+   shingle, and then across all components that remain. This step is exact, and
+   nothing is capped.
 
 Documents with equal sets are told apart first and cost one row.
 """
@@ -24,7 +28,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotpulse.llm.common import slices, staged, utf8
@@ -103,6 +107,20 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return staged(both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select(F.col("leaf").alias("a"), F.col("centre").alias("b")), "links")
 
 
+def _rare_shingles(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles, as ``key``, that can be the first one a document shares with a similar one.
+
+    Shingles are in one order for all ``docs``, rarest first. ``rest`` counts
+    those of the document from this one on that others have too, so no document
+    that first meets it here shares more.
+    """
+    shingles = sets.join(docs, "doc", "left_semi").select("doc", F.explode("shingles").alias("key"))
+    common = shingles.groupBy("key").agg(F.count("*").alias("found")).where("found > 1")
+    rest = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("found"), "key")).cast("long")
+    ranked = shingles.join(common, "key").select("key", "doc", rest.alias("rest"))
+    return staged(ranked.join(docs, "doc").where(f"100 * rest >= {percent} * n"), "rare")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4, percent: int = 80) -> DataFrame:
     """``id_column, n_shingles, component_id, kept`` for each row of ``docs``.
 
@@ -119,26 +137,36 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     banded = rows.join(points, ["doc", "digest"], "left_semi").select("doc", "n", F.explode("keys").alias("key"))
     shared = staged(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     members = staged(banded.join(shared, "key"), "members")
-    meets = members.groupBy("doc").agg(F.sum("size").alias("meets"), F.first("n").alias("n"))
+    # The smallest and, as ``rest``, the largest set of a document; they differ only if its id is repeated.
+    meets = members.groupBy("doc").agg(F.sum("size").alias("meets"), F.min("n").alias("n"), F.max("n").alias("rest"))
     members = staged(members.select("key", "doc").join(meets, "doc"), "members")
     sets = staged(texts.join(meets.select("doc"), "doc", "left_semi").mapInArrow(_sets(shingle_words), "doc long, shingles array<long>"), "sets")
 
     def star(pairs: DataFrame) -> DataFrame:
-        sized = pairs.where(f"doc <> centre.doc AND 100 * least(n, centre.n) >= {percent} * greatest(n, centre.n)")
-        return sized.select(F.col("doc").alias("leaf"), F.col("centre.doc").alias("centre"))
+        able = pairs.where(f"doc <> centre.doc AND {100 + percent} * least(rest, centre.rest) >= {percent} * (n + centre.n)")
+        return able.select(F.col("doc").alias("leaf"), F.col("centre.doc").alias("centre"))
+
+    def mixed(members: DataFrame, merged: DataFrame) -> DataFrame:
+        """The members of keys with several components, without those that share too little even with the shortest one."""
+        known = members.join(merged, members.doc == merged.node, "left").drop("node").withColumn("component", F.coalesce("component", "doc"))
+        centre = F.min(F.struct((-F.col("meets")).alias("order"), "doc", "n", "rest", "component")).alias("centre")
+        keys = known.groupBy("key").agg(centre, F.min("n").alias("shortest"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return known.join(keys.drop("low", "high"), "key").where(f"{100 + percent} * rest >= {percent} * (n + shortest)")
 
     # At first each document meets only the best centre of all its buckets, which settles most buckets.
-    rank = F.struct((-F.col("meets")).alias("order"), "doc", "n")
+    rank = F.struct((-F.col("meets")).alias("order"), "doc", "n", "rest")
     centres = members.groupBy("key").agg(F.min(rank).alias("centre"))
-    best = members.join(centres, "key").groupBy("doc").agg(F.first("n").alias("n"), F.min("centre").alias("centre"))
+    best = members.join(centres, "key").groupBy("doc").agg(F.first("n").alias("n"), F.first("rest").alias("rest"), F.min("centre").alias("centre"))
     links = _confirm(star(best), sets, percent)
     merged = connected_components(links)
-    labelled = members.join(merged, members.doc == merged.node, "left").select("key", "doc", "meets", "n", F.coalesce("component", "doc").alias("component"))
-    main = F.min(F.struct((-F.col("meets")).alias("order"), "doc", "component"))["component"].alias("main")
-    mixed = labelled.groupBy("key").agg(main, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    mixed = staged(labelled.join(mixed.select("key", "main"), "key"), "mixed")
-    outside = mixed.where("component <> main").select("key", F.struct("doc", "n", "component").alias("centre"))
-    apart = mixed.join(outside, "key").where("component <> centre.component AND (component = main OR doc > centre.doc)")
+    unsettled = staged(mixed(members, merged).select("doc", "meets", "n").distinct(), "unsettled")
+    rare = _rare_shingles(unsettled, sets, percent)
+    near = mixed(rare, merged).where("component <> centre.component")
+    links = links.unionByName(_confirm(star(near).distinct(), sets, percent))
+    near = mixed(rare, connected_components(links)).select("key", "doc", "n", "rest", "component", F.col("centre.component").alias("main"))
+    near = staged(near, "mixed")
+    outside = near.where("component <> main").select("key", F.struct("doc", "n", "rest", "component").alias("centre"))
+    apart = near.join(outside, "key").where("component <> centre.component AND (component = main OR doc > centre.doc)")
     links = links.unionByName(_confirm(star(apart).distinct(), sets, percent))
 
     components = connected_components(links)

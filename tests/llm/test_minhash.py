@@ -71,6 +71,36 @@ def test_many_members_that_only_link_to_one(spark):
     assert _found(minhash.near_duplicates(_docs(spark, rows))) == _brute_force(rows)
 
 
+def test_large_groups_need_few_comparisons(spark, monkeypatch):
+    """Copies of two related texts, many of which differ too much to be linked with any other."""
+    compared = []
+    confirm = minhash._confirm
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(minhash, "_confirm", counted)
+    rng = random.Random(3)
+    base = [f"w{n}" for n in range(200)]
+    other = [w if n % 40 else f"v{n}" for n, w in enumerate(base)]
+    rows = [(300, " ".join(base)), (301, " ".join(other))]
+    for i in range(300):
+        copy = list(rng.choice([base, other]))
+        for n in rng.sample(range(200), rng.randint(2, 12)):
+            copy[n] = f"x{rng.randrange(3000)}"
+        rows.append((i, " ".join(copy)))
+    assert _found(minhash.near_duplicates(_docs(spark, rows))) == _brute_force(rows)
+    assert sum(compared) < 5 * len(rows)
+
+
+def test_repeated_ids_with_texts_of_different_length(spark):
+    long, short = " ".join(f"w{n}" for n in range(100)), " ".join(f"v{n}" for n in range(30))
+    rows = [(1, long), (1, short), (2, f"{long} x"), (3, f"{short} x")]
+    found = minhash.near_duplicates(_docs(spark, rows)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e"), (1, "p q r s t"), (2, "p q r s t"), (3, "a b c d e"), (None, "a b c d e"), (None, None), (4, "a b c d e"), (4, "a b c d e")]
     found = sorted(map(tuple, minhash.near_duplicates(_docs(spark, rows)).collect()), key=str)
